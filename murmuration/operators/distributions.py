@@ -102,7 +102,10 @@ def feature_histogram(features: DataFrame) -> DataFrame:
     step = F.col("r") / F.col("bins")
     raw_idx = F.floor((F.col("value") - F.col("lo")) / step).cast("int")
     idx = F.least(F.greatest(raw_idx, F.lit(0)), F.col("bins") - 1)
-    edge = lambda i: F.col("lo") + i * step
+
+    def edge(i):
+        return F.col("lo") + i * step
+
     idx = (
         F.when(F.col("r") == 0, F.lit(0))
         .when(F.col("value") < edge(idx), F.greatest(idx - 1, F.lit(0)))

@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmuration.operators import accounts as acct
+from murmuration.operators import correlations as corr
 from murmuration.operators import distributions as dist
+from murmuration.operators import graph, models, terms
 from murmuration.operators import profiles as prof
+from murmuration.operators import similarity as sim
 from murmuration.plans import features as feats
 from murmuration.plans.store import materialize
+from murmuration.sources import export
 from murmuration.sources import posts as P
 from murmuration.sources import tables as T
 
@@ -208,3 +213,231 @@ def activity_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def schedule_grid(spark: SparkSession, base: str) -> DataFrame:
     return dist.schedule_grid(feature_table(spark, base))
+
+
+# --- correlations and tests -----------------------------------------------------------
+
+
+def _matrix_input(spark: SparkSession, base: str) -> DataFrame:
+    return feature_table(spark, base)
+
+
+def pearson_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return corr.pearson_matrix(_matrix_input(spark, base))
+
+
+def spearman_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return corr.spearman_matrix(_matrix_input(spark, base))
+
+
+def strong_correlations(spark: SparkSession, base: str) -> DataFrame:
+    f = _matrix_input(spark, base)
+    return corr.strong_correlations(corr.pearson_matrix(f), corr.spearman_matrix(f))
+
+
+def subset_correlations(spark: SparkSession, base: str) -> DataFrame:
+    return corr.subset_correlations(feature_table(spark, base))
+
+
+def anova_tests(spark: SparkSession, base: str) -> DataFrame:
+    return corr.anova_tests(feature_table(spark, base))
+
+
+def chi_square_content_engagement(spark: SparkSession, base: str) -> DataFrame:
+    cells = prof.content_engagement_counts(feature_table(spark, base))
+    return corr.chi_square(cells, "content_type", "engagement_level", "n")
+
+
+# --- vocabulary, TF-IDF and models -----------------------------------------------------
+
+
+def vocabulary_table(spark: SparkSession, base: str) -> DataFrame:
+    inputs = [T.table_path(base, n) for n in ("tweets_raw", "accounts", "lexicon")]
+    return materialize(spark, "post_vocabulary", inputs,
+                       lambda: terms.post_vocabulary(feature_table(spark, base)))
+
+
+def post_vocabulary(spark: SparkSession, base: str) -> DataFrame:
+    return vocabulary_table(spark, base)
+
+
+def post_tfidf(spark: SparkSession, base: str) -> DataFrame:
+    return terms.post_tfidf(feature_table(spark, base), vocabulary_table(spark, base))
+
+
+def _labels(spark: SparkSession, base: str) -> DataFrame:
+    return feature_table(spark, base).select("tweet_id", F.col("label").alias("cluster"))
+
+
+def cluster_term_weights(spark: SparkSession, base: str) -> DataFrame:
+    return terms.cluster_term_weights(post_tfidf(spark, base), vocabulary_table(spark, base), _labels(spark, base))
+
+
+def top_cluster_terms(spark: SparkSession, base: str) -> DataFrame:
+    return terms.top_cluster_terms(cluster_term_weights(spark, base))
+
+
+def cloud_weights(spark: SparkSession, base: str) -> DataFrame:
+    return terms.cloud_weights(cluster_term_weights(spark, base))
+
+
+def minmax_scale_features(spark: SparkSession, base: str) -> DataFrame:
+    return models.minmax_scale_features(feature_table(spark, base))
+
+
+def assembled_table(spark: SparkSession, base: str) -> DataFrame:
+    inputs = [T.table_path(base, n) for n in ("tweets_raw", "accounts", "lexicon")]
+    return materialize(spark, "assembled_features", inputs,
+                       lambda: models.assemble_features(feature_table(spark, base), vocabulary_table(spark, base)))
+
+
+def assemble_features(spark: SparkSession, base: str) -> DataFrame:
+    return assembled_table(spark, base)
+
+
+def post_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return models.post_clusters(assembled_table(spark, base))
+
+
+def pca_projection(spark: SparkSession, base: str) -> DataFrame:
+    return models.pca_projection(assembled_table(spark, base))
+
+
+def kmeans_model_selection(spark: SparkSession, base: str) -> DataFrame:
+    return models.kmeans_model_selection(assembled_table(spark, base))
+
+
+# --- accounts --------------------------------------------------------------------------
+
+
+def posting_regularity(spark: SparkSession, base: str) -> DataFrame:
+    return acct.posting_regularity(feature_table(spark, base))
+
+
+def account_table(spark: SparkSession, base: str) -> DataFrame:
+    inputs = [T.table_path(base, n) for n in ("tweets_raw", "accounts", "lexicon")]
+
+    def build():
+        f = feature_table(spark, base)
+        return acct.account_features(f, acct.posting_regularity(f), T.accounts(spark, base))
+
+    return materialize(spark, "account_features", inputs, build)
+
+
+def account_features(spark: SparkSession, base: str) -> DataFrame:
+    return account_table(spark, base)
+
+
+def feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    return models.feature_importance(account_table(spark, base))
+
+
+def bot_classifier_holdout(spark: SparkSession, base: str) -> DataFrame:
+    return models.bot_classifier_holdout(account_table(spark, base))
+
+
+def bot_posts(spark: SparkSession, base: str) -> DataFrame:
+    return acct.bot_posts(current_posts(spark, base), T.accounts(spark, base))
+
+
+# --- follow graph ----------------------------------------------------------------------------
+
+
+def graph_table(spark: SparkSession, base: str) -> DataFrame:
+    return materialize(spark, "follow_graph", [T.table_path(base, "follow_edges")],
+                       lambda: graph.follow_graph(T.follow_edges(spark, base)))
+
+
+def follow_graph(spark: SparkSession, base: str) -> DataFrame:
+    return graph_table(spark, base)
+
+
+def node_degrees(spark: SparkSession, base: str) -> DataFrame:
+    return graph.node_degrees(graph_table(spark, base))
+
+
+def clustering_coefficient(spark: SparkSession, base: str) -> DataFrame:
+    return graph.clustering_coefficient(graph_table(spark, base))
+
+
+def network_signature(spark: SparkSession, base: str) -> DataFrame:
+    g = graph_table(spark, base)
+    d = graph.node_degrees(g)
+    return graph.network_signature(d, graph.clustering_coefficient(g, d), T.accounts(spark, base))
+
+
+def follow_reciprocity(spark: SparkSession, base: str) -> DataFrame:
+    return graph.follow_reciprocity(graph_table(spark, base), T.accounts(spark, base))
+
+
+# --- coordination ------------------------------------------------------------------------------
+
+
+def _post_inputs(base: str) -> list[str]:
+    return [T.table_path(base, n) for n in ("tweets_raw", "accounts", "lexicon")]
+
+
+def account_documents(spark: SparkSession, base: str) -> DataFrame:
+    return terms.account_documents(feature_table(spark, base))
+
+
+def account_tfidf_table(spark: SparkSession, base: str) -> DataFrame:
+    return materialize(spark, "account_tfidf", _post_inputs(base),
+                       lambda: terms.account_tfidf(feature_table(spark, base)))
+
+
+def account_tfidf(spark: SparkSession, base: str) -> DataFrame:
+    return account_tfidf_table(spark, base)
+
+
+def account_cosine_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return sim.cosine_pairs(account_tfidf_table(spark, base))
+
+
+def similarity_table(spark: SparkSession, base: str) -> DataFrame:
+    return materialize(spark, "similarity_graph", _post_inputs(base),
+                       lambda: sim.similarity_graph(account_tfidf_table(spark, base)))
+
+
+def similarity_graph(spark: SparkSession, base: str) -> DataFrame:
+    return similarity_table(spark, base)
+
+
+def communities_table(spark: SparkSession, base: str) -> DataFrame:
+    return materialize(spark, "account_communities", _post_inputs(base),
+                       lambda: sim.greedy_communities(similarity_table(spark, base))[0])
+
+
+def account_communities(spark: SparkSession, base: str) -> DataFrame:
+    return communities_table(spark, base)
+
+
+def similarity_blocks(spark: SparkSession, base: str) -> DataFrame:
+    return sim.similarity_blocks(account_cosine_pairs(spark, base), communities_table(spark, base))
+
+
+def farm_split(spark: SparkSession, base: str) -> DataFrame:
+    return sim.farm_split(communities_table(spark, base))
+
+
+def narrative_terms(spark: SparkSession, base: str) -> DataFrame:
+    return terms.narrative_terms(feature_table(spark, base), sim.farm_split(communities_table(spark, base)))
+
+
+def post_communities(spark: SparkSession, base: str) -> DataFrame:
+    return sim.post_communities(current_posts(spark, base), communities_table(spark, base))
+
+
+# --- export files ----------------------------------------------------------------------------------
+
+
+def parse_export_files(spark: SparkSession, base: str) -> DataFrame:
+    return export.parse_export_files(T.export_lines(spark, base))
+
+
+def export_load_report(spark: SparkSession, base: str) -> DataFrame:
+    return export.export_load_report(T.export_lines(spark, base))
+
+
+def cleaning_preview(spark: SparkSession, base: str) -> DataFrame:
+    return export.cleaning_preview(export.parse_export_files(T.export_lines(spark, base)))
