@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from murmuration.session import broadcast_if_small
 
+# Distinct (group, value) pairs up to which quantiles use one in-memory aggregate.
+IN_MEMORY_DISTINCT_VALUES = 1_000_000
+
 
 def cumulative_counts(counts: DataFrame, keys: list[str], order_col: str, count_col: str,
                       out: str = "before") -> DataFrame:
@@ -48,12 +49,18 @@ def _lerp(lo: Column, hi: Column, t: Column) -> Column:
     return F.when(t >= 0.5, hi - d * (1.0 - t)).otherwise(lo + d * t)
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                    max_in_memory: int = IN_MEMORY_DISTINCT_VALUES) -> DataFrame:
     """Linear-interpolated quantiles of ``value`` per ``keys`` over non-null values.
 
     Quantile p sits at position (n - 1) p of the sorted values, counting from 0,
     between the two neighbouring order statistics.  Returns ``keys``, ``n`` and
     one column per name in ``probs``; keys without values are absent.
+
+    When there are at most ``max_in_memory`` distinct (key, value) pairs (checked
+    with a bounded count), Spark's exact ``percentile`` over the pairs and their
+    counts answers in one aggregate; beyond that the range-partitioned ranking
+    below is used, which holds no group in one task.
     """
     keys = list(keys)
     key_cols = keys or ["_all"]
@@ -61,6 +68,14 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
         *([F.col(k) for k in keys] or [F.lit(0).alias("_all")]), F.col(value).cast("double").alias("_v")
     )
     counts = v.groupBy(*key_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    if counts.limit(max_in_memory + 1).count() <= max_in_memory:
+        # Few distinct values: exact percentile over (value, count) pairs in one aggregate.
+        names = list(probs)
+        qs = F.percentile(F.col("_v"), [float(probs[k]) for k in names], F.col("_c"))
+        small = counts.groupBy(*key_cols).agg(F.sum("_c").alias("n"), qs.alias("_qs")).select(
+            *key_cols, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)]
+        )
+        return small.drop("_all") if not keys else small
     ranked = cumulative_counts(counts, key_cols, "_v", "_c", "_before")
     totals = counts.groupBy(*key_cols).agg(F.sum("_c").alias("n"))
     prob_rows = F.array(*[
@@ -201,25 +216,5 @@ def chi2_upper_tail(x: float, dof: float) -> float:
     return regularized_gamma_q(dof / 2.0, x / 2.0)
 
 
-@pandas_udf("double")
-def f_pvalue(f: pd.Series, df1: pd.Series, df2: pd.Series) -> pd.Series:
-    """Vectorised P(F > f); null where any input is null."""
-    out = [
-        None if pd.isna(a) or pd.isna(b) or pd.isna(c) else f_upper_tail(float(a), float(b), float(c))
-        for a, b, c in zip(f, df1, df2)
-    ]
-    return pd.Series(out, dtype="float64")
-
-
-@pandas_udf("double")
-def chi2_pvalue(x: pd.Series, dof: pd.Series) -> pd.Series:
-    """Vectorised P(chi2 > x); null where any input is null."""
-    out = [
-        None if pd.isna(a) or pd.isna(b) else chi2_upper_tail(float(a), float(b))
-        for a, b in zip(x, dof)
-    ]
-    return pd.Series(out, dtype="float64")
-
-
 def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)

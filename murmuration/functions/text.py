@@ -50,13 +50,12 @@ def tokens(text) -> Column:
 def entropy_of_sorted(sorted_tokens) -> Column:
     """Shannon entropy in bits of an already sorted token array; 0 when empty.
 
-    Equal runs are folded in one pass over the sorted array.  Pass a column
-    reference (not an expression), so the array is built once per row.
+    Equal runs are folded in one pass over the sorted array.  The token count
+    travels in the fold's state, so the lambdas refer to nothing outside it.
     """
     toks = _col(sorted_tokens)
-    n = F.size(toks).cast("double")
 
-    def entr(run: Column) -> Column:
+    def entr(run: Column, n: Column) -> Column:
         p = run.cast("double") / n
         return F.when(run > 0, -p * F.log(p)).otherwise(F.lit(0.0))
 
@@ -64,23 +63,29 @@ def entropy_of_sorted(sorted_tokens) -> Column:
         F.lit(None).cast("string").alias("prev"),
         F.lit(0).cast("long").alias("run"),
         F.lit(0.0).alias("acc"),
+        F.size(toks).cast("double").alias("n"),
     )
 
     def step(state: Column, tok: Column) -> Column:
         same = F.coalesce(state["prev"] == tok, F.lit(False))
         return F.when(
             same,
-            F.struct(tok.alias("prev"), (state["run"] + 1).alias("run"), state["acc"].alias("acc")),
+            F.struct(tok.alias("prev"), (state["run"] + 1).alias("run"), state["acc"].alias("acc"),
+                     state["n"].alias("n")),
         ).otherwise(
             F.struct(
                 tok.alias("prev"),
                 F.lit(1).cast("long").alias("run"),
-                (state["acc"] + entr(state["run"])).alias("acc"),
+                (state["acc"] + entr(state["run"], state["n"])).alias("acc"),
+                state["n"].alias("n"),
             )
         )
 
-    nats = F.aggregate(toks, init, step, lambda s: s["acc"] + entr(s["run"]))
-    return F.when(n > 0, nats / F.log(F.lit(2.0))).otherwise(F.lit(0.0))
+    def finish(state: Column) -> Column:
+        nats = state["acc"] + entr(state["run"], state["n"])
+        return F.when(state["n"] > 0, nats / F.log(F.lit(2.0))).otherwise(F.lit(0.0))
+
+    return F.aggregate(toks, init, step, finish)
 
 
 def with_word_entropy(df: DataFrame, text_col: str, out: str = "entropy") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmuration.functions.stats import chi2_pvalue, f_pvalue
+from murmuration.functions.stats import chi2_upper_tail, f_upper_tail
 
 # The seventeen post features of the correlation matrices, in order.
 MATRIX_FEATURES = [
@@ -37,44 +37,20 @@ def zero_filled(features: DataFrame, names: list[str] = MATRIX_FEATURES) -> Data
     return features.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
 
 
-def _pair_aggs(names: list[str]) -> list:
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.stddev_samp(c).alias(f"s_{i}") for i, c in enumerate(names)]
-    for i, a in enumerate(names):
-        for j in range(i + 1, len(names)):
-            aggs.append(F.covar_samp(a, names[j]).alias(f"c_{i}_{j}"))
-    return aggs
-
-
-def pearson_matrix(features: DataFrame, names: list[str] = MATRIX_FEATURES) -> DataFrame:
-    """Pearson r for every ordered pair of zero-filled features (diagonal included).
+def _matrix(features: DataFrame, names: list[str], method: str) -> DataFrame:
+    """Correlation of every ordered pair of zero-filled features as (a, b, r).
 
-    Null where either standard deviation is 0 or there are fewer than two rows.
+    MLlib aggregates the 17 x 17 moment matrix in one tree aggregate (Pearson)
+    or ranks the values with a distributed sort first (Spearman); a constant
+    feature gives null.
     """
-    data = zero_filled(features, names)
-    one = data.agg(*_pair_aggs(names))
-    entries = []
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            si, sj = F.col(f"s_{i}"), F.col(f"s_{j}")
-            ok = (F.col("_n") >= 2) & (si > 0) & (sj > 0)
-            if i == j:
-                r = F.when(ok, F.lit(1.0))
-            else:
-                cov = F.col(f"c_{min(i, j)}_{max(i, j)}")
-                r = F.when(ok, cov / (si * sj))
-            entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.a", "e.b", "e.r")
-
-
-def spearman_matrix(features: DataFrame, names: list[str] = MATRIX_FEATURES) -> DataFrame:
-    """Spearman r (Pearson on average ranks) for every ordered pair of zero-filled features."""
     spark = features.sparkSession
     data = zero_filled(features, names)
     vec = VectorAssembler(inputCols=names, outputCol="v", handleInvalid="keep").transform(data).select("v")
+    matrix = None
+    if vec.limit(2).count() >= 2:
+        matrix = Correlation.corr(vec, "v", method).head()[0].toArray()
     rows = []
-    result = Correlation.corr(vec, "v", "spearman").head() if len(names) else None
-    matrix = result[0].toArray() if result is not None else None
     for i, a in enumerate(names):
         for j, b in enumerate(names):
             r = None
@@ -85,6 +61,16 @@ def spearman_matrix(features: DataFrame, names: list[str] = MATRIX_FEATURES) ->
     return spark.createDataFrame(rows, "a string, b string, r double")
 
 
+def pearson_matrix(features: DataFrame, names: list[str] = MATRIX_FEATURES) -> DataFrame:
+    """Pearson r for every ordered pair of zero-filled features (diagonal included)."""
+    return _matrix(features, names, "pearson")
+
+
+def spearman_matrix(features: DataFrame, names: list[str] = MATRIX_FEATURES) -> DataFrame:
+    """Spearman r (Pearson on average ranks) for every ordered pair of zero-filled features."""
+    return _matrix(features, names, "spearman")
+
+
 def strong_correlations(pearson: DataFrame, spearman: DataFrame, threshold: float = 0.5,
                         names: list[str] = MATRIX_FEATURES) -> DataFrame:
     """Pairs a before b where |Pearson| or |Spearman| exceeds the threshold."""
@@ -102,69 +88,79 @@ def strong_correlations(pearson: DataFrame, spearman: DataFrame, threshold: floa
 
 
 def subset_correlations(features: DataFrame, subsets: dict[str, list[str]] = SUBSETS) -> DataFrame:
-    """Pearson within each subset on pairwise complete rows (no zero fill)."""
+    """Pearson within each subset on pairwise complete rows (no zero fill).
+
+    Each row emits one (subset, a, b, x, y) record per unordered pair whose two
+    values are present; a grouped aggregate then gives n and r per pair.
+    """
     pairs = []
-    aggs = []
     for sname, cols in subsets.items():
         for i, a in enumerate(cols):
-            for j, b in enumerate(cols):
-                if j < i:
-                    continue
-                k = len(pairs)
-                both = F.col(a).isNotNull() & F.col(b).isNotNull()
-                xa = F.when(both, F.col(a).cast("double"))
-                xb = F.when(both, F.col(b).cast("double"))
-                aggs += [
-                    F.count_if(both).alias(f"n{k}"),
-                    F.covar_samp(xa, xb).alias(f"c{k}"),
-                    F.stddev_samp(xa).alias(f"sa{k}"),
-                    F.stddev_samp(xb).alias(f"sb{k}"),
-                ]
-                pairs.append((sname, a, b, i == j))
-    one = features.agg(*aggs)
-    entries = []
-    for k, (sname, a, b, diag) in enumerate(pairs):
-        n, c, sa, sb = F.col(f"n{k}"), F.col(f"c{k}"), F.col(f"sa{k}"), F.col(f"sb{k}")
-        ok = (n >= 2) & (sa > 0) & (sb > 0)
-        r = F.when(ok, F.lit(1.0) if diag else c / (sa * sb))
-        for x, y in ((a, b), (b, a)) if not diag else ((a, b),):
-            entries.append(F.struct(F.lit(sname).alias("subset"), F.lit(x).alias("a"), F.lit(y).alias("b"),
-                                    n.cast("long").alias("n"), r.alias("r")))
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-
-
-def one_way_anova(df: DataFrame, by: str, value: str, test: str) -> DataFrame:
-    """F statistic, degrees of freedom and upper-tail p of a one-way ANOVA.
+            for b in cols[i:]:
+                pairs.append(F.struct(
+                    F.lit(sname).alias("subset"), F.lit(a).alias("a"), F.lit(b).alias("b"),
+                    F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"),
+                ))
+    long = features.select(F.explode(F.array(*pairs)).alias("p")).select("p.*").where(
+        F.col("x").isNotNull() & F.col("y").isNotNull()
+    )
+    stats = long.groupBy("subset", "a", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("c"),
+        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"),
+    )
+    ok = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    r = F.when(ok, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("c") / (F.col("sx") * F.col("sy"))))
+    upper = stats.select("subset", "a", "b", F.col("n").cast("long").alias("n"), r.alias("r"))
+    lower = upper.where(F.col("a") != F.col("b")).select(
+        "subset", F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
+    full = upper.unionByName(lower)
+    names = [(s, a, b) for s, cols in subsets.items() for a in cols for b in cols]
+    grid = features.sparkSession.createDataFrame(names, "subset string, a string, b string")
+    return F.broadcast(grid).join(full, ["subset", "a", "b"], "left").select(
+        "subset", "a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "r"
+    )
+
+
+def one_way_anova(df: DataFrame, by: str, value: str, test: str) -> tuple:
+    """(test, f, df1, df2, p, significant) of a one-way ANOVA of ``value`` by ``by``.
 
     Per-group count, mean and population variance come from one grouped
     aggregate; the between and within sums of squares from a second one over the
-    groups.  Null values and null groups are skipped.
+    groups.  Only the one summary row reaches the driver, where the F tail is
+    evaluated.  Null values and null groups are skipped.
     """
     groups = df.where(F.col(by).isNotNull() & F.col(value).isNotNull()).groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(value).alias("m"), F.var_pop(value).alias("v")
+        F.count(F.lit(1)).alias("n_i"), F.avg(value).alias("m_i"), F.var_pop(value).alias("v_i")
     )
     tot = groups.agg(
-        F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"),
-        (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("grand"),
-        F.sum(F.col("n") * F.col("v")).alias("ssw"),
+        F.count(F.lit(1)).alias("k"), F.sum("n_i").alias("total"),
+        (F.sum(F.col("n_i") * F.col("m_i")) / F.sum("n_i")).alias("grand"),
+        F.sum(F.col("n_i") * F.col("v_i")).alias("ssw"),
     )
-    ssb = groups.join(F.broadcast(tot), how="inner", on=F.lit(True)).agg(
-        F.first("k").alias("k"), F.first("N").alias("N"), F.first("ssw").alias("ssw"),
-        F.sum(F.col("n") * F.pow(F.col("m") - F.col("grand"), 2)).alias("ssb"),
-    )
-    ok = (F.col("k") >= 2) & (F.col("ssw") > 0) & (F.col("N") > F.col("k"))
-    df1 = (F.col("k") - 1).cast("long")
-    df2 = (F.col("N") - F.col("k")).cast("long")
-    f = F.when(ok, (F.col("ssb") / df1) / (F.col("ssw") / df2))
-    out = ssb.select(F.lit(test).alias("test"), f.alias("f"), df1.alias("df1"), df2.alias("df2"))
-    out = out.withColumn("p", f_pvalue(F.col("f"), F.col("df1").cast("double"), F.col("df2").cast("double")))
-    return out.select("test", "f", "df1", "df2", "p", (F.col("p") < 0.05).alias("significant"))
+    row = groups.join(F.broadcast(tot), how="inner", on=F.lit(True)).agg(
+        F.first("k").alias("k"), F.first("total").alias("total"), F.first("ssw").alias("ssw"),
+        F.sum(F.col("n_i") * F.pow(F.col("m_i") - F.col("grand"), 2)).alias("ssb"),
+    ).head()
+    k = int(row["k"] or 0)
+    total = int(row["total"] or 0)
+    df1, df2 = k - 1, total - k
+    f = p = sig = None
+    if k >= 2 and df2 > 0 and row["ssw"] is not None and row["ssw"] > 0:
+        f = (row["ssb"] / df1) / (row["ssw"] / df2)
+        p = f_upper_tail(f, df1, df2)
+        sig = p < 0.05
+    return (test, f, df1 if k else None, df2 if k else None, p, sig)
+
+
+ANOVA_SCHEMA = "test string, f double, df1 bigint, df2 bigint, p double, significant boolean"
 
 
 def anova_tests(features: DataFrame) -> DataFrame:
-    return one_way_anova(features, "content_type", "infiltration_ratio", "infiltration_by_content").unionByName(
-        one_way_anova(features, "engagement_level", "entropy", "entropy_by_engagement")
-    )
+    rows = [
+        one_way_anova(features, "content_type", "infiltration_ratio", "infiltration_by_content"),
+        one_way_anova(features, "engagement_level", "entropy", "entropy_by_engagement"),
+    ]
+    return features.sparkSession.createDataFrame(rows, ANOVA_SCHEMA)
 
 
 def chi_square(cells: DataFrame, row: str, col: str, count: str = "n") -> DataFrame:
@@ -172,18 +168,21 @@ def chi_square(cells: DataFrame, row: str, col: str, count: str = "n") -> DataFr
     rows = cells.groupBy(row).agg(F.sum(count).alias("_rt"))
     cols = cells.groupBy(col).agg(F.sum(count).alias("_ct"))
     tot = cells.agg(
-        F.sum(count).alias("_N"), F.count_distinct(row).alias("_r"), F.count_distinct(col).alias("_c")
+        F.sum(count).alias("_total"), F.count_distinct(row).alias("_r"), F.count_distinct(col).alias("_c")
     )
     e = (
         cells.join(F.broadcast(rows), row).join(F.broadcast(cols), col)
         .join(F.broadcast(tot), how="inner", on=F.lit(True))
-        .withColumn("_e", F.col("_rt") * F.col("_ct") / F.col("_N"))
+        .withColumn("_e", F.col("_rt") * F.col("_ct") / F.col("_total"))
     )
     stat = e.agg(
         F.sum(F.pow(F.col(count) - F.col("_e"), 2) / F.col("_e")).alias("chi2"),
         F.first("_r").alias("r"), F.first("_c").alias("c"),
-    )
-    ok = (F.col("r") >= 2) & (F.col("c") >= 2)
-    dof = ((F.col("r") - 1) * (F.col("c") - 1)).cast("long")
-    out = stat.select(F.when(ok, F.col("chi2")).alias("chi2"), dof.alias("dof"))
-    return out.withColumn("p", chi2_pvalue(F.col("chi2"), F.col("dof").cast("double")))
+    ).head()
+    r, c = int(stat["r"] or 0), int(stat["c"] or 0)
+    dof = (r - 1) * (c - 1) if r and c else None
+    chi2 = p = None
+    if r >= 2 and c >= 2:
+        chi2 = float(stat["chi2"])
+        p = chi2_upper_tail(chi2, dof)
+    return cells.sparkSession.createDataFrame([(chi2, dof, p)], "chi2 double, dof bigint, p double")

@@ -53,8 +53,10 @@ def assemble_features(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
     terms = F.array(*[F.lit(r["term"]) for r in vocab]) if vocab else F.array().cast("array<string>")
     if vocab:
         scaled = with_post_weights(scaled, vocab, "cleaned_text")
-        wmap = F.map_from_entries(F.col("weights"))
-        dense = F.transform(terms, lambda t: F.coalesce(F.element_at(wmap, t), F.lit(0.0)))
+        scaled = scaled.withColumn("_wmap", F.map_from_entries(F.col("weights")))
+        # Pair each vocabulary term with the post's map, so the lambda sees only its element.
+        pairs = F.arrays_zip(terms.alias("t"), F.array_repeat(F.col("_wmap"), len(vocab)).alias("m"))
+        dense = F.transform(pairs, lambda p: F.coalesce(F.element_at(p["m"], p["t"]), F.lit(0.0)))
     else:
         dense = F.array().cast("array<double>")
     head = F.array(*[F.col(c) for c in SCALED_FEATURES])

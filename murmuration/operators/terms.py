@@ -30,30 +30,36 @@ def default_stop_words() -> list[str]:
 
 def with_term_runs(df: DataFrame, text_col: str, out: str = "runs",
                    stop_words: list[str] | None = None) -> DataFrame:
-    """Add ``out``: array of (term, n) with each distinct term of the text and its count."""
+    """Add ``out``: array of (term, n) with each distinct term of the text and its count.
+
+    The terms are sorted once; run starts are found by zipping the sorted array
+    with itself shifted by one, so every lambda sees only its own element and
+    the row costs one sort plus linear passes.
+    """
     stops = default_stop_words() if stop_words is None else stop_words
-    s, starts = f"_{out}_sorted", f"_{out}_starts"
+    s, starts, nxt = f"_{out}_sorted", f"_{out}_starts", f"_{out}_next"
     terms = term_array(text_col)
     if stops:
         stop_arr = F.array(*[F.lit(w) for w in stops])
         terms = F.filter(terms, lambda t: ~F.array_contains(stop_arr, t))
     df = df.withColumn(s, F.array_sort(terms))
     n = F.size(F.col(s))
-    df = df.withColumn(
-        starts,
-        F.when(n > 0, F.filter(
-            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-            lambda i: (i == 1) | (F.element_at(F.col(s), i) != F.element_at(F.col(s), F.greatest(i - 1, F.lit(1)))),
-        )).otherwise(F.array().cast("array<int>")),
-    )
+    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(F.col(s), 1, F.greatest(n - 1, F.lit(0))))
+    zipped = F.arrays_zip(F.col(s).alias("t"), prev.alias("p"))
+    df = df.withColumn(starts, F.filter(
+        F.transform(zipped, lambda x, i: F.when(
+            x["p"].isNull() | (x["t"] != x["p"]), F.struct(x["t"].alias("term"), (i + 1).alias("pos")))),
+        lambda x: x.isNotNull(),
+    ))
+    pos = F.transform(F.col(starts), lambda x: x["pos"])
+    m = F.size(F.col(starts))
+    df = df.withColumn(nxt, F.concat(F.slice(pos, 2, F.greatest(m - 1, F.lit(0))), F.array(n + 1)))
     runs = F.transform(
-        F.col(starts),
-        lambda st, k: F.struct(
-            F.element_at(F.col(s), st).alias("term"),
-            (F.coalesce(F.try_element_at(F.col(starts), k + 2), n + 1) - st).cast("long").alias("n"),
-        ),
+        F.arrays_zip(F.col(starts).alias("a"), F.col(nxt).alias("b")),
+        lambda x: F.struct(x["a"]["term"].alias("term"), (x["b"] - x["a"]["pos"]).cast("long").alias("n")),
     )
-    return df.withColumn(out, runs).drop(s, starts)
+    return df.withColumn(out, F.when(n > 0, runs).otherwise(
+        F.array().cast("array<struct<term:string,n:bigint>>"))).drop(s, starts, nxt)
 
 
 def post_term_counts(posts: DataFrame, id_col: str = "tweet_id", text_col: str = "cleaned_text",
@@ -106,8 +112,14 @@ def with_post_weights(posts: DataFrame, vocabulary_rows: list, text_col: str = "
     ))
     norm = F.sqrt(F.aggregate(raw_col, F.lit(0.0), lambda a, x: a + x["raw"] * x["raw"]))
     df = df.withColumn(f"_{out}_norm", norm)
-    weights = F.transform(raw_col, lambda x: F.struct(
-        x["term"].alias("term"), (x["raw"] / F.col(f"_{out}_norm")).alias("weight")))
+    # The norm rides along each element (array_repeat), so no lambda refers to
+    # an outer column and the norm is computed once per row.
+    paired = F.arrays_zip(
+        F.col(raw_col).alias("x"),
+        F.array_repeat(F.col(f"_{out}_norm"), F.size(raw_col)).alias("norm"),
+    )
+    weights = F.transform(paired, lambda p: F.struct(
+        p["x"]["term"].alias("term"), (p["x"]["raw"] / p["norm"]).alias("weight")))
     return df.withColumn(out, weights).drop(tmp, raw_col, f"_{out}_norm")
 
 

@@ -7,6 +7,8 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ from murmuration.plans import features as feats
 from murmuration.plans.store import materialize
 from murmuration.sources import export
 from murmuration.sources import posts as P
+from murmuration.session import ensure_utc, scratch_path
 from murmuration.sources import tables as T
+from murmuration.streaming import incremental as incr
+from murmuration.streaming import posts as stream
 
 
 # --- stored intermediates --------------------------------------------------------
@@ -441,3 +446,56 @@ def export_load_report(spark: SparkSession, base: str) -> DataFrame:
 
 def cleaning_preview(spark: SparkSession, base: str) -> DataFrame:
     return export.cleaning_preview(export.parse_export_files(T.export_lines(spark, base)))
+
+
+# --- streaming and incremental ---------------------------------------------------------------
+
+
+def _raw_stream(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    raw = T.tweets_raw(spark, base)
+    return spark.readStream.schema(raw.schema).parquet(T.table_path(base, "tweets_raw"))
+
+
+def _run_stream(spark: SparkSession, base: str, with_accounts: bool) -> str:
+    root = scratch_path(spark, "post-stream")
+    accounts = T.accounts(spark, base) if with_accounts else None
+    query = stream.start_post_stream(_raw_stream(spark, base), f"{root}/table", f"{root}/checkpoint", accounts)
+    query.awaitTermination()
+    return f"{root}/table"
+
+
+def post_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
+    return stream.current_posts(spark, _run_stream(spark, base, False))
+
+
+def posts_per_minute_stream(spark: SparkSession, base: str) -> DataFrame:
+    return stream.minute_counts(spark, _run_stream(spark, base, False))
+
+
+def campaign_windows_stream(spark: SparkSession, base: str) -> DataFrame:
+    return stream.campaign_windows(spark, _run_stream(spark, base, True))
+
+
+def campaign_windows(spark: SparkSession, base: str) -> DataFrame:
+    return stream.campaign_windows_batch(current_posts(spark, base), T.accounts(spark, base))
+
+
+INCREMENT_DAYS = 7
+
+
+def feature_table_incremental(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the raw table as weekly arrivals into an incrementally kept feature table."""
+    raw = T.tweets_raw(spark, base)
+    bounds = raw.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).head()
+    root = scratch_path(spark, "features-incremental")
+    if bounds["lo"] is not None:
+        lexicon, accounts = T.lexicon(spark, base), T.accounts(spark, base)
+        upto, run = bounds["lo"], 0
+        while True:
+            upto = min(upto + timedelta(days=INCREMENT_DAYS), bounds["hi"])
+            incr.run_increment(spark, raw, lexicon, accounts, f"{root}/posts", f"{root}/features", run, upto)
+            run += 1
+            if upto >= bounds["hi"]:
+                break
+    return incr.stored_features(spark, f"{root}/features").select("tweet_id", "fetched_at")

@@ -1,0 +1,138 @@
+"""A Parquet table kept current by key, updated in idempotent, versioned merges.
+
+Without a transactional table format on the classpath, upserts are done the
+plain-Parquet way: rows are hash-bucketed by key, a merge rewrites only the
+buckets its updates touch into a folder of the batch's own, and a small
+commit file (bucket -> folder holding its current rows) published with an atomic
+rename makes the new version visible.  A batch replayed after it committed is
+skipped; one replayed after a failure before its commit starts again from the
+last commit before it, so replays never double-apply.  The bucket map is the only thing read on the driver; it is
+bounded by the bucket count.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from murmuration.plans.store import _fs
+
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _commit_dir(root: str) -> str:
+    return f"{root}/_commits"
+
+
+def last_commit(spark: SparkSession, root: str, before: int | None = None) -> dict:
+    """The newest commit (optionally older than batch ``before``); empty when none."""
+    fs, p = _fs(spark, _commit_dir(root))
+    if not fs.exists(p):
+        return {"batch": -1, "buckets": {}, "extra": {}}
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.endswith(".json") and not name.startswith("_"):
+            ids.append(int(name[:-5]))
+    ids = [i for i in ids if before is None or i < before]
+    if not ids:
+        return {"batch": -1, "buckets": {}, "extra": {}}
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{_commit_dir(root)}/{max(ids):020d}.json")
+    stream = fs.open(path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = "".join(iter(reader.readLine, None))
+    finally:
+        stream.close()
+    commit = json.loads(text)
+    commit["buckets"] = {int(k): v for k, v in commit["buckets"].items()}
+    return commit
+
+
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    fs, p = _fs(spark, f"{_commit_dir(root)}/{batch_id:020d}.json")
+    return bool(fs.exists(p))
+
+
+def _write_commit(spark: SparkSession, root: str, commit: dict) -> None:
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, root)
+    final = jvm.org.apache.hadoop.fs.Path(f"{_commit_dir(root)}/{commit['batch']:020d}.json")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{_commit_dir(root)}/_tmp-{uuid.uuid4().hex}.json")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(json.dumps(commit).encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, final) and not fs.exists(final):
+        raise RuntimeError(f"could not publish commit {commit['batch']} of {root}")
+
+
+def _bucket_paths(root: str, commit: dict, only: set[int] | None = None) -> list[str]:
+    return [f"{root}/{v}/bucket={b}" for b, v in sorted(commit["buckets"].items()) if only is None or b in only]
+
+
+def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """The committed rows of the table (empty with ``schema`` when nothing is committed)."""
+    commit = last_commit(spark, root)
+    paths = _bucket_paths(root, commit)
+    if not paths:
+        if schema is None:
+            raise ValueError(f"no committed version under {root}")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*paths)
+
+
+def merge_into(
+    spark: SparkSession,
+    root: str,
+    updates: DataFrame,
+    batch_id: int,
+    key: str,
+    pick: Callable[[DataFrame], DataFrame],
+    buckets: int = DEFAULT_BUCKETS,
+    derive: Callable[[DataFrame, DataFrame, dict], dict] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Merge ``updates`` into the table at ``root`` as version ``batch_id``.
+
+    ``pick`` reduces rows to one per key (the current version).  ``derive`` may
+    maintain tables derived from the change: it gets the previous and new rows
+    of the touched keys and the previous commit's ``extra`` entries, and returns
+    the entries to record in this commit.  Returns (previous rows, new rows) of
+    the touched keys.
+    """
+    prev = last_commit(spark, root, before=batch_id)
+    cols = updates.columns
+    staged = updates.withColumn("_b", bucket_of(key, buckets))
+    touched = {int(r[0]) for r in staged.select("_b").distinct().collect()}
+    old_paths = _bucket_paths(root, prev, touched)
+    if old_paths:
+        old = spark.read.parquet(*old_paths).select(*cols).withColumn("_b", bucket_of(key, buckets))
+    else:
+        old = spark.createDataFrame([], staged.schema)
+    keys = staged.select(key).distinct()
+    merged = pick(old.unionByName(staged).drop("_b")).withColumn("_b", bucket_of(key, buckets))
+    folder = f"v={batch_id}-{uuid.uuid4().hex[:12]}"
+    out = f"{root}/{folder}"
+    merged.withColumnRenamed("_b", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(out)
+    fs, _ = _fs(spark, out)
+    jvm = spark.sparkContext._jvm
+    new_map = dict(prev["buckets"])
+    for b in touched:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{out}/bucket={b}")):
+            new_map[b] = folder
+    before_rows = old.drop("_b").join(keys, key, "left_semi")
+    after_rows = spark.read.parquet(*[f"{out}/bucket={b}" for b in sorted(touched) if new_map.get(b) == folder]) \
+        .select(*cols).join(keys, key, "left_semi") if touched else spark.createDataFrame([], updates.schema)
+    extra = derive(before_rows, after_rows, prev.get("extra", {})) if derive else {}
+    _write_commit(spark, root, {"batch": batch_id, "buckets": new_map, "extra": extra})
+    return before_rows, after_rows
