@@ -48,13 +48,16 @@ def _matrix(features: DataFrame, names: list[str], method: str) -> DataFrame:
     data = zero_filled(features, names)
     vec = VectorAssembler(inputCols=names, outputCol="v", handleInvalid="keep").transform(data).select("v")
     matrix = None
+    # One pass finds the constant features, whose r is null whatever MLlib reports.
+    spread = data.agg(*[(F.max(c) > F.min(c)).alias(c) for c in names]).head()
+    varies = {c: bool(spread[c]) for c in names}
     if vec.limit(2).count() >= 2:
         matrix = Correlation.corr(vec, "v", method).head()[0].toArray()
     rows = []
     for i, a in enumerate(names):
         for j, b in enumerate(names):
             r = None
-            if matrix is not None:
+            if matrix is not None and varies[a] and varies[b]:
                 x = float(matrix[i][j])
                 r = None if math.isnan(x) else (1.0 if i == j else x)
             rows.append((a, b, r))

@@ -57,7 +57,7 @@ def test_similarity_graph_matches_brute_force(spark):
     texts = []
     for u in range(60):
         if u < 15:  # a farm sharing one template
-            texts.append((u, "promo deal win " + " ".join(rnd.sample(vocab, 2))))
+            texts.append((u, "promo deal win big sale today " + " ".join(rnd.sample(vocab, 2))))
         else:
             texts.append((u, " ".join(rnd.choices(vocab, k=rnd.randint(1, 8)))))
     posts = spark.createDataFrame(texts, "user_id long, cleaned_text string").withColumn("tweet_id", F.col("user_id"))

@@ -81,7 +81,8 @@ def test_anova_single_group_is_null(spark):
 
 
 def test_distribution_tails():
-    assert f_upper_tail(13.0, 2, 6) == pytest.approx(0.00659200, abs=1e-7)
+    # F(2, d2) has survival (1 + 2x/d2) ** (-d2/2)
+    assert f_upper_tail(13.0, 2, 6) == pytest.approx((1 + 2 * 13.0 / 6) ** -3, rel=1e-12)
     # chi-square with 2 dof has survival exp(-x/2)
     assert chi2_upper_tail(3.0, 2) == pytest.approx(np.exp(-1.5), rel=1e-12)
     assert chi2_upper_tail(10.0, 5) == pytest.approx(0.0752352, abs=1e-6)

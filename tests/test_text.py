@@ -18,7 +18,7 @@ def test_clean_text_cases(spark):
     raw = [
         r"b'RT @amy: hi \xf0\x9f there'",
         'b"it\'s ok"',
-        r"b'…x'",
+        r"b'\u2026x'",
         None,
         r"b'a\nb &amp; c'",
         'say RT @amy: "no"',
