@@ -452,9 +452,7 @@ def cleaning_preview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _raw_stream(spark: SparkSession, base: str) -> DataFrame:
-    ensure_utc(spark)
-    raw = T.tweets_raw(spark, base)
-    return spark.readStream.schema(raw.schema).parquet(T.table_path(base, "tweets_raw"))
+    return T.read_stream(spark, base, "tweets_raw")
 
 
 def _run_stream(spark: SparkSession, base: str, with_accounts: bool) -> str:

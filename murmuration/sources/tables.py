@@ -61,3 +61,26 @@ def follow_edges(spark: SparkSession, base: str) -> DataFrame:
 
 def lexicon(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "lexicon")
+
+
+def read_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one input table as a file stream.
+
+    A table stored as a folder is streamed as it is; a table stored as one
+    Parquet file is streamed from its folder, filtered to that file's name, since
+    a file stream source watches folders.
+    """
+    ensure_utc(spark)
+    path = table_path(base, name)
+    schema = spark.read.parquet(path).schema
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if fs.getFileStatus(p).isDirectory():
+        stream = reader.parquet(path)
+    else:
+        stream = reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    wanted = COLUMNS.get(name)
+    return stream.select(*wanted) if wanted else stream
+
