@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from murmuration.functions.features import ENGAGEMENT_LEVELS
 from murmuration.functions.stats import exact_quantiles
+from murmuration.sources.posts import CURRENT_POSTS_SQL, DATED_POSTS_SQL
 
 MEDIAN = {"median": 0.5}
 
@@ -239,3 +240,24 @@ def content_signature(features: DataFrame) -> DataFrame:
             ).cast("double"),
         )
     return out.select("content_type", *cols)
+
+
+# Reference SQL (DuckDB) stating what hourly_volume and cluster_sizes return
+# over the input tables; tests compare.
+HOURLY_VOLUME_SQL = f"""
+SELECT CAST(hour(created_ts) AS INTEGER) AS hour, count(*) AS tweet_count
+FROM ({DATED_POSTS_SQL})
+WHERE created_ts IS NOT NULL
+GROUP BY 1
+"""
+
+CLUSTER_SIZES_SQL = f"""
+WITH labelled AS (
+  SELECT CAST(a.is_bot AS INTEGER) AS cluster
+  FROM ({CURRENT_POSTS_SQL}) AS p JOIN accounts AS a ON a.user_id = p.user_id
+  WHERE a.is_bot IS NOT NULL
+)
+SELECT cluster, count(*) AS n_posts, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM labelled
+GROUP BY cluster
+"""

@@ -23,6 +23,16 @@ def fetch_order(fetched_at="fetched_at", retwc="retwc"):
     return F.struct(F.col(fetched_at).alias("f"), r.isNotNull().alias("has_r"), r.alias("r"))
 
 
+def newest_version(payload):
+    """Aggregate picking the payload of the current version of a key.
+
+    Versions are ordered by ``fetch_order``; versions tied on it (conflicting
+    rows fetched at the same instant) are ordered by the payload itself, so the
+    batch, streaming and incremental paths all choose the same row.
+    """
+    return F.max(F.struct(fetch_order().alias("o"), payload.alias("p")))["p"]
+
+
 def latest_posts(raw: DataFrame) -> DataFrame:
     """One row per ``tweet_id``: the version with the greatest ``fetched_at``.
 
@@ -33,7 +43,7 @@ def latest_posts(raw: DataFrame) -> DataFrame:
     """
     payload = F.struct(*[F.col(c) for c in POST_COLUMNS if c != "tweet_id"])
     best = raw.groupBy("tweet_id").agg(
-        F.max_by(payload, fetch_order()).alias("p"),
+        newest_version(payload).alias("p"),
         F.count(F.lit(1)).alias("n_fetches"),
     )
     return best.select(
@@ -108,3 +118,27 @@ def split_quarantine(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
         "tweet_id", "user_id", F.col("_reason").alias("reason")
     )
     return clean, bad
+
+
+# Reference SQL (DuckDB) for the current posts' fixed fields and their parsed
+# post time; the SQL of other queries builds on these two steps.
+CURRENT_POSTS_SQL = """
+SELECT tweet_id, user_id, created
+FROM (
+  SELECT tweet_id, user_id, created,
+         row_number() OVER (
+           PARTITION BY tweet_id
+           ORDER BY fetched_at DESC, retwc DESC NULLS LAST, user_id DESC NULLS LAST, created DESC NULLS LAST,
+                    text DESC NULLS LAST, hashtag DESC NULLS LAST, followers DESC NULLS LAST,
+                    friends DESC NULLS LAST) AS pick
+  FROM tweets_raw
+)
+WHERE pick = 1
+"""
+
+DATED_POSTS_SQL = f"""
+SELECT tweet_id, user_id,
+       CASE WHEN regexp_full_match(created, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+            THEN try_strptime(created, '%Y-%m-%d %H:%M:%S') END AS created_ts
+FROM ({CURRENT_POSTS_SQL})
+"""

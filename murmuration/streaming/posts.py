@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from murmuration.functions.features import parse_created
 from murmuration.operators.graph import label_group
-from murmuration.sources.posts import POST_COLUMNS, fetch_order
+from murmuration.sources.posts import POST_COLUMNS, newest_version
 from murmuration.streaming import keyed_table as kt
 
 POSTS_SCHEMA = (
@@ -33,7 +33,7 @@ WINDOW_SCHEMA = "window_start timestamp, grp string, n_posts bigint, n_authors b
 def pick_current(rows: DataFrame) -> DataFrame:
     """One row per tweet_id: latest fetch, then larger repost count (null lowest)."""
     payload = F.struct(*[F.col(c) for c in POST_COLUMNS if c != "tweet_id"])
-    best = rows.groupBy("tweet_id").agg(F.max_by(payload, fetch_order()).alias("p"))
+    best = rows.groupBy("tweet_id").agg(newest_version(payload).alias("p"))
     return best.select("tweet_id", *[F.col(f"p.{c}").alias(c) for c in POST_COLUMNS if c != "tweet_id"])
 
 
