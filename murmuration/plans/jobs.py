@@ -275,7 +275,12 @@ def _labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cluster_term_weights(spark: SparkSession, base: str) -> DataFrame:
-    return terms.cluster_term_weights(post_tfidf(spark, base), vocabulary_table(spark, base), _labels(spark, base))
+    inputs = [T.table_path(base, n) for n in ("tweets_raw", "accounts", "lexicon")]
+    return materialize(
+        spark, "cluster_term_weights", inputs,
+        lambda: terms.cluster_term_weights(post_tfidf(spark, base), vocabulary_table(spark, base),
+                                           _labels(spark, base)),
+    )
 
 
 def top_cluster_terms(spark: SparkSession, base: str) -> DataFrame:
