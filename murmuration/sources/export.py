@@ -24,7 +24,9 @@ EXPORT_FIELDS = ["created", "text", "retwc", "hashtag", "followers", "friends"]
 COUNT_FIELDS = ["retwc", "followers", "friends"]
 
 # One field: a quoted run (doubled quotes inside) or anything up to the next comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# The quoted run is written as "[^"]*(?:""[^"]*)*" so the JVM regex engine loops over
+# plain characters instead of recursing once per character on long quoted texts.
+_FIELD = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
 _INTEGER = r"^-?[0-9]+\z"
 
 
