@@ -7,14 +7,16 @@ Documents that agree in a band of the signature are candidates; a candidate pair
 is linked only if the full sets are similar enough.
 
 In each bucket of a band, every document is first compared with one hub, so a
-group of any number of copies gives as many comparisons as it has members.  Only
-documents that this leaves outside their hub's group are then compared with the
-rest of the bucket.  After that no pair of a bucket is both unlinked and untested.
+group of any number of copies gives as many comparisons as it has members.  The
+documents that this leaves outside their hub's group are then joined with all other
+candidates by prefix and position filters: two sets that are similar enough must
+share one of their rarest shingles, and have enough shingles left from there on.  After that no pair of a bucket is both unlinked and similar.
 With the default bands a pair at exactly 0.8 is missed about twice in 100,000.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +29,9 @@ from pyspark.sql import types as T
 from murmuration.session import cut_lineage
 
 BANDS, ROWS = 36, 6
+# Frequent shingles whose order the prefix filter knows, and how often each occurs at least; others come before them.
+FREQUENT_SHINGLES = 100_000
+LEAST_FREQUENT = 10
 _BLOCK = 4096
 
 
@@ -142,6 +147,38 @@ def similar_sets(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(verified, "a long, b long")
 
 
+def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """Of each set, the rarest shingles that a similar set must share one of.
+
+    Columns: set_id, size, shingle, and left, the shingles from this one on.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(x.as_py(), np.int64) for x in batch.column("elements")]
+            shingle, n = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
+            yield pa.record_batch([pa.array(shingle[n > 1]), pa.array(n[n > 1])], names=["shingle", "n"])
+
+    frequent = (sets.select("elements").mapInArrow(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+                .where(F.col("n") >= LEAST_FREQUENT).orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas().sort_values("shingle"))
+    shared = sets.sparkSession.sparkContext.broadcast((frequent["shingle"].to_numpy(), frequent["n"].to_numpy()))
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = shared.value
+        for batch in batches:
+            for set_id, elements in zip(batch.column("set_id"), batch.column("elements")):
+                elements = np.frombuffer(elements.as_py(), np.int64)
+                at = np.minimum(np.searchsorted(known, elements), max(0, len(known) - 1))
+                count = np.where(known[at] == elements, counts[at], 0) if len(known) else np.zeros(len(elements))
+                first = np.lexsort((elements, count))[:len(elements) - math.ceil(threshold * len(elements) - 1e-6) + 1]
+                yield pa.record_batch([pa.array([set_id.as_py()] * len(first), pa.int64()),
+                                       pa.array([len(elements)] * len(first), pa.int64()), pa.array(elements[first]),
+                                       pa.array(len(elements) - np.arange(len(first)))],
+                                      names=["set_id", "size", "shingle", "left"])
+
+    return sets.mapInArrow(prefixes, "set_id long, size long, shingle long, left long")
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """node and group for every node of ``links`` (a, b), by union-find in rounds.
 
@@ -195,11 +232,15 @@ def group_near_duplicates(docs: DataFrame, words_each: int = 5, threshold: float
         "group", F.coalesce("group", "set_id"))
     hub_groups = groups.select(F.col("node").alias("hub"), F.col("group").alias("hub_group"))
     grouped = cut_lineage(grouped.join(hub_groups, "hub", "left").withColumn("hub_group", F.coalesce("hub_group", "hub")))
-    outside = grouped.where(F.col("group") != F.col("hub_group")).select(
-        "key", F.col("set_id").alias("a"), F.col("size").alias("a_size"), F.col("group").alias("a_group"))
-    rest = outside.join(grouped.where(F.col("set_id") != F.col("hub")), "key").where(
+    outside = grouped.where(F.col("group") != F.col("hub_group")).select("set_id").distinct()
+    rare = cut_lineage(rare_shingles(sets, threshold).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+                       .withColumn("group", F.coalesce("group", "set_id")))
+    rest = rare.join(outside, "set_id", "left_semi").select(
+        "shingle", F.col("set_id").alias("a"), F.col("size").alias("a_size"), F.col("left").alias("a_left"),
+        F.col("group").alias("a_group")
+    ).join(rare, "shingle").where(
         (F.col("a_group") != F.col("group"))
-        & (F.least("size", "a_size") >= threshold * F.greatest("size", "a_size") - 1e-6))
+        & (F.least("left", "a_left") >= threshold / (1 + threshold) * (F.col("size") + F.col("a_size")) - 1e-6))
     rest = rest.select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct()
     more = cut_lineage(similar_sets(rest, sets, threshold))
     if not more.isEmpty():
