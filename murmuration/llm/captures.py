@@ -214,8 +214,10 @@ def read_captures(wanted: DataFrame, index: list[tuple], folder: str) -> DataFra
                                    pa.array(record_type, pa.string()), pa.array(refers, pa.string())],
                                   names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    # In key order, so that a task reads each index block once.
-    keys = wanted.select("page_id", _capture_key().alias("key")).repartitionByRange("key").sortWithinPartitions("key")
+    # In key order, so that a task reads each index block once.  The number of tasks is given, since the few
+    # bytes of a key don't tell how long its record takes.
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = wanted.select("page_id", _capture_key().alias("key")).repartitionByRange(tasks, "key").sortWithinPartitions("key")
     return keys.mapInArrow(read, f"page_id {kind}, payload_bytes long, payload_digest string, record_type string, "
                                  "refers_to string").withColumn("refers_to", F.col("refers_to").cast(kind))
 
