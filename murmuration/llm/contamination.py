@@ -31,12 +31,12 @@ BLOCK_CHARACTERS = 20_000_000
 LEAST_WORDS = 13
 LEAST_SHARE = 0.8
 
-# ASCII letters are lower-cased; signs and control characters separate words.
-_LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
+# ASCII signs and control characters separate words.
+_LETTERS = bytes(b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
 def benchmark_words(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(_LETTERS).split()
+    return (text or "").lower().encode().translate(_LETTERS).split()
 
 
 def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:

@@ -24,7 +24,7 @@ BUCKETS = 1 << 20
 # Labelled rows that the classifier is fitted on, at most.
 TRAINING_ROWS = 12_000
 # Tasks that read them.
-TRAINING_TASKS = 12
+TRAINING_TASKS = 6
 # Fitting ends when the mean error of the training rows' scores is below this.
 LEAST_ERROR = 0.01
 # Standard errors by which a log-count ratio has to differ from zero.
@@ -76,17 +76,28 @@ def fit(rows: list[tuple[np.ndarray, int]], ratio: np.ndarray, penalty: float =
         return ToxicityModel(weights, 20.0 if toxic else -20.0)
     chosen = ratio != 0
     feature, scale = np.cumsum(chosen) - 1, ratio[chosen]
-    row = np.repeat(np.arange(len(rows)), [len(grams) for grams, _ in rows])
-    column = feature[np.concatenate([grams for grams, _ in rows])]
+    # In blocks of rows, so that only one block is ever expanded.
+    blocks = []
+    for start in range(0, len(rows), 500):
+        part = [feature[grams].astype(np.int32) for grams, _ in rows[start:start + 500]]
+        blocks.append((slice(start, start + len(part)), np.array([len(x) for x in part]), np.concatenate(part)))
+
+    def row_sums(by_feature: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(np.repeat(np.arange(len(n)), n), by_feature[column], len(n))
+                               for _, n, column in blocks])
+
+    def feature_sums(by_row: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(column, np.repeat(by_row[part], n), len(scale)) for part, n, column in blocks)
+
     # Gradient descent with momentum; the step follows the size of the rows' feature vectors.
     value, speed, bias, bias_speed = np.zeros(len(scale)), np.zeros(len(scale)), np.log(toxic / (len(labels) - toxic)), 0.0
-    step = 4 / (np.bincount(row, scale[column] ** 2, len(rows)).mean() + 1)
+    step = 4 / (row_sums(scale ** 2).mean() + 1)
     for _ in range(rounds):
-        margin = bias + np.bincount(row, (value * scale)[column], len(rows))
+        margin = bias + row_sums(value * scale)
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) / len(rows)
         if np.abs(error).sum() < LEAST_ERROR:
             break
-        speed = 0.95 * speed - step * (np.bincount(column, error[row], len(scale)) * scale + penalty * value)
+        speed = 0.95 * speed - step * (feature_sums(error) * scale + penalty * value)
         bias_speed = 0.95 * bias_speed - step * error.sum()
         value, bias = value + speed, bias + bias_speed
     weights[chosen] = value * scale
