@@ -99,12 +99,11 @@ def feature_histogram(features: DataFrame) -> DataFrame:
     ).withColumn("r", r)
     params = F.broadcast(p.select("feature", "lo", "hi", "r", "bins"))
 
-    step = F.col("r") / F.col("bins")
-    raw_idx = F.floor((F.col("value") - F.col("lo")) / step).cast("int")
+    raw_idx = F.floor((F.col("value") - F.col("lo")) * F.col("bins") / F.col("r")).cast("int")
     idx = F.least(F.greatest(raw_idx, F.lit(0)), F.col("bins") - 1)
 
     def edge(i):
-        return F.col("lo") + i * step
+        return F.col("lo") + i * F.col("r") / F.col("bins")
 
     idx = (
         F.when(F.col("r") == 0, F.lit(0))
@@ -119,9 +118,9 @@ def feature_histogram(features: DataFrame) -> DataFrame:
         "feature", "lo", "r", "bins", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin")
     ).select(
         "feature", "bin",
-        F.when(F.col("r") == 0, F.col("lo") - 0.5).otherwise(F.col("lo") + F.col("bin") * step).alias("lo"),
+        F.when(F.col("r") == 0, F.col("lo") - 0.5).otherwise(edge(F.col("bin"))).alias("lo"),
         F.when(F.col("r") == 0, F.col("lo") + 0.5).otherwise(
-            F.col("lo") + (F.col("bin") + 1) * step).alias("hi"),
+            edge(F.col("bin") + 1)).alias("hi"),
     )
     return grid.join(counts, ["feature", "bin"], "left").select(
         "feature", "bin", "lo", "hi", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")

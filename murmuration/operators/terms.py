@@ -62,11 +62,20 @@ def with_term_runs(df: DataFrame, text_col: str, out: str = "runs",
         F.array().cast("array<struct<term:string,n:bigint>>"))).drop(s, starts, nxt)
 
 
+def exploded(df: DataFrame, array_col: str, out: str, *keep: str) -> DataFrame:
+    """One row per element of ``array_col``; rows with an empty array give none.
+
+    An inner explode would make the optimiser add a size filter and repeat the
+    array's whole expression in it; the outer one doesn't.
+    """
+    return df.select(*keep, F.explode_outer(array_col).alias(out)).where(F.col(out).isNotNull())
+
+
 def post_term_counts(posts: DataFrame, id_col: str = "tweet_id", text_col: str = "cleaned_text",
                      stop_words: list[str] | None = None) -> DataFrame:
     """Rows (id, term, n): how often each term occurs in each document."""
     runs = with_term_runs(posts.select(id_col, text_col), text_col, "runs", stop_words)
-    return runs.select(id_col, F.explode("runs").alias("r")).select(id_col, "r.term", "r.n")
+    return exploded(runs, "runs", "r", id_col).select(id_col, "r.term", "r.n")
 
 
 def _idf(n_docs: Column, df: Column) -> Column:
@@ -135,7 +144,7 @@ def post_tfidf(posts: DataFrame, vocabulary: DataFrame, stop_words: list[str] |
     if not vocab:
         return posts.sparkSession.createDataFrame([], "tweet_id bigint, term string, weight double")
     w = with_post_weights(posts.select("tweet_id", text_col), vocab, text_col, stop_words)
-    return w.select("tweet_id", F.explode("weights").alias("x")).select(
+    return exploded(w, "weights", "x", "tweet_id").select(
         "tweet_id", F.col("x.term").alias("term"), F.col("x.weight").alias("weight")
     )
 
@@ -191,7 +200,7 @@ def account_term_counts(posts: DataFrame, text_col: str = "cleaned_text",
     equals counting in the joined document.
     """
     per_post = with_term_runs(posts.select("user_id", text_col), text_col, "runs", stop_words)
-    return per_post.select("user_id", F.explode("runs").alias("r")).groupBy("user_id", F.col("r.term").alias("term")).agg(
+    return exploded(per_post, "runs", "r", "user_id").groupBy("user_id", F.col("r.term").alias("term")).agg(
         F.sum("r.n").alias("n")
     )
 
@@ -215,6 +224,6 @@ def narrative_terms(posts: DataFrame, roles: DataFrame, text_col: str = "cleaned
     """Raw term counts of each role's posts (farm against organic accounts)."""
     tagged = posts.select("user_id", text_col).join(roles.select("user_id", "role"), "user_id")
     runs = with_term_runs(tagged, text_col, "runs", stop_words)
-    return runs.select("role", F.explode("runs").alias("r")).groupBy("role", F.col("r.term").alias("term")).agg(
+    return exploded(runs, "runs", "r", "role").groupBy("role", F.col("r.term").alias("term")).agg(
         F.sum("r.n").cast("long").alias("n")
     )

@@ -9,7 +9,6 @@ callers that publish elsewhere pass ``out``.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,6 @@ from murmuration.plans import jobs
 from murmuration.session import cut_lineage, shared_dir
 from murmuration.sources import tables as T
 
-log = logging.getLogger(__name__)
 
 # Decimal places kept when result tables are exported: correlations and profiles.
 CORRELATION_PLACES = 3
@@ -142,11 +140,9 @@ def coordination_report(spark: SparkSession, base: str, out: str | None = None)
     weights = jobs.account_tfidf_table(spark, base)
     edges = write_table(sim.similarity_graph(weights), f"{out}/similarity_graph")
     communities, info = sim.greedy_communities(edges)
-    if info["capped"]:
-        log.warning("coordination report: community merging hit the round cap after %d rounds", info["rounds"])
     communities = write_table(communities, f"{out}/account_communities")
-    write_table(spark.createDataFrame([(info["rounds"], info["capped"], info["modularity"])],
-                                      "rounds int, capped boolean, modularity double"), f"{out}/community_run")
+    write_table(spark.createDataFrame([(info["rounds"], info["modularity"])],
+                                      "rounds int, modularity double"), f"{out}/community_run")
     roles = write_table(sim.farm_split(communities), f"{out}/farm_split")
     write_table(terms.narrative_terms(f, roles), f"{out}/narrative_terms")
     degree = edges.select(F.explode(F.array("src", "dst")).alias("user_id")).groupBy("user_id").agg(

@@ -23,16 +23,17 @@ EXPORT_HEADER = "created,text,retwc,hashtag,followers,friends"
 EXPORT_FIELDS = ["created", "text", "retwc", "hashtag", "followers", "friends"]
 COUNT_FIELDS = ["retwc", "followers", "friends"]
 
-# One field: a quoted run (doubled quotes inside) or anything up to the next comma.
-# The quoted run is written as "[^"]*(?:""[^"]*)*" so the JVM regex engine loops over
-# plain characters instead of recursing once per character on long quoted texts.
-_FIELD = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# One field after its comma: a quoted run (doubled quotes inside) or anything up to the next comma.
+# The quantifiers are possessive, so the JVM regex engine loops over long quoted texts instead of
+# recursing once per character or doubled quote.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 _INTEGER = r"^-?[0-9]+\z"
 
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of one CSV line."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    # With a comma put in front, an empty first field is found like any other.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')

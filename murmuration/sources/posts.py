@@ -74,7 +74,7 @@ def fetch_quality_report(raw: DataFrame, posts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("posts"),
         F.count_if(F.col("n_fetch_times") >= 2).alias("refetched_posts"),
         F.count_if(
-            F.col("first_fetch").cast("long") - first_ts.cast("long") > 86_400
+            F.unix_micros("first_fetch") - F.unix_micros(first_ts) > 86_400_000_000
         ).alias("late_posts"),
     )
     raw_stats = raw.agg(F.count(F.lit(1)).alias("raw_rows"))

@@ -39,9 +39,11 @@ def run_increment(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, accou
     if kt.is_committed(spark, feature_root, run_id):
         return False
     mark = high_water_mark(spark, feature_root)
+    # Stored as microseconds since 1970, which mean the same in every time zone.
+    upto_micros = spark.range(1).select(F.unix_micros(F.lit(upto).cast("timestamp"))).first()[0]
     new = raw.where(F.col("fetched_at") <= F.lit(upto).cast("timestamp"))
     if mark is not None:
-        new = new.where(F.col("fetched_at") > F.lit(mark).cast("timestamp"))
+        new = new.where(F.col("fetched_at") > F.timestamp_micros(F.lit(mark)))
     updates = pick_current(normalise(new))
     result = kt.merge_into(spark, posts_root, updates, run_id, "tweet_id", pick_current)
     if result is None:
@@ -52,7 +54,7 @@ def run_increment(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, accou
     raw_retwc = after.select("tweet_id", F.col("retwc").alias("_raw_retwc"))
     feats = post_features(after, lexicon, accounts).join(raw_retwc, "tweet_id")
     kt.merge_into(spark, feature_root, feats, run_id, "tweet_id", _pick_features,
-                  derive=lambda b, a, prev: {"high_water_mark": str(upto)})
+                  derive=lambda b, a, prev: {"high_water_mark": upto_micros})
     return True
 
 

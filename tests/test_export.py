@@ -62,3 +62,18 @@ def test_load_report_counts_dropped_and_short_lines(spark):
     f1, f2 = report["f1"], report["f2"]
     assert (f1.lines, f1.header_ok, f1.kept, f1.too_many_fields, f1.short_rows, f1.blank_lines) == (5, 1, 2, 1, 1, 1)
     assert (f2.lines, f2.header_ok, f2.kept, f2.bad_numbers) == (2, 0, 1, 1)
+
+
+def test_empty_fields_keep_their_places(spark):
+    header = (1, 1, "created,text,retwc,hashtag,followers,friends")
+    lines = [  # made up for the test
+        (1, 2, ',"b\'first\'",1,None,2,3'),          # empty first field
+        (1, 3, ",x,1,None,2,3,4"),                   # seven fields, the first empty
+        (1, 4, "2026-03-02 10:00:00,y,1,None,2,3,"),  # an empty seventh field
+        (1, 5, '2026-03-02 10:00:00,"' + '""' * 5000 + '",1,None,2,3'),
+    ]
+    rows = export.parse_export_files(spark.createDataFrame([header, *lines], "file_id long, line_no long, line string"))
+    found = {r["line_no"]: r for r in rows.collect()}
+    assert set(found) == {2, 5}
+    assert (found[2]["created"], found[2]["text"], found[2]["retwc"], found[2]["friends"]) == (None, "b'first'", 1, 3)
+    assert found[5]["text"] == '"' * 5000
