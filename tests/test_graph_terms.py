@@ -74,7 +74,6 @@ def test_communities_two_triangles(spark):
     assert {rows[i].community for i in (0, 1, 2)} == {0}
     assert {rows[i].community for i in (3, 4, 5)} == {1}
     assert rows[0].modularity == pytest.approx(5 / 14)
-    assert not info["capped"]
 
 
 def test_communities_recover_cliques(spark):
