@@ -6,9 +6,11 @@ values, so that places are filled evenly and most shingles stop after the first.
 Documents that agree in a band of the signature are candidates; a candidate pair
 is linked only if the full sets are similar enough.
 
-In each bucket of a band, every document is first compared with one hub, so a
-group of any number of copies gives as many comparisons as it has members.  The
-documents that this leaves outside their hub's group are then joined with all other
+In each bucket of a band, every document is first compared with two hubs, so a
+group of any number of copies gives at most twice as many comparisons as it has
+members.  Hubs are drawn by a hash of document and bucket: the many buckets of one
+large group then have different hubs, which together link most of it.  The
+documents that this leaves outside their first hub's group are then joined with all other
 candidates by prefix and position filters: two sets that are similar enough must
 share one of their rarest shingles, and have enough shingles left from there on.  After that no pair of a bucket is both unlinked and similar.
 With the default bands a pair at exactly 0.8 is missed about twice in 100,000.
@@ -217,18 +219,20 @@ def group_near_duplicates(docs: DataFrame, words_each: int = 5, threshold: float
     distinct = prints.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("_doc"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys"))
     places = distinct.select("set_id", "size", F.explode_outer("keys").alias("key"))
-    hubs = places.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("_last"),
-                                     F.min_by("size", "set_id").alias("hub_size")).where("hub <> _last").drop("_last")
-    members = cut_lineage(places.join(hubs, "key"))
+    drawn, one = F.xxhash64("set_id", "key"), F.struct(F.col("set_id").alias("hub"), F.col("size").alias("hub_size"))
+    hubs = places.groupBy("key").agg(F.min_by(one, drawn).alias("first"), F.max_by(one, drawn).alias("second")).where(
+        "first.hub <> second.hub")
+    members = cut_lineage(places.join(hubs, "key").select("set_id", "size", F.col("first.hub").alias("hub"), "first", "second"))
     like = (F.least("size", "hub_size") >= threshold * F.greatest("size", "hub_size") - 1e-6)
-    pairs = cut_lineage(members.where((F.col("set_id") != F.col("hub")) & like)
-                        .select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct())
+    pairs = cut_lineage(members.select("set_id", "size", F.inline(F.array("first", "second")))
+                        .where((F.col("set_id") != F.col("hub")) & like)
+                        .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct())
     inside = members.select("set_id").distinct()
     sets = cut_lineage(_sets(docs, distinct.join(inside, "set_id", "left_semi").select("_doc"), words_each))
     links = cut_lineage(similar_sets(pairs, sets, threshold))
     groups = connected_groups(links)
 
-    grouped = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    grouped = members.select("set_id", "hub").distinct().join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "group", F.coalesce("group", "set_id"))
     hub_groups = groups.select(F.col("node").alias("hub"), F.col("group").alias("hub_group"))
     grouped = cut_lineage(grouped.join(hub_groups, "hub", "left").withColumn("hub_group", F.coalesce("hub_group", "hub")))
