@@ -30,16 +30,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _unwrapped(text) -> Column:
+    """``text`` without the printed bytes wrapper and escapes."""
+    t = F.coalesce(_col(text), F.lit(""))
+    for pattern in (_BYTES_PREFIX, _TRAILING_QUOTE, _BYTE_ESCAPE, _UNICODE_ESCAPE):
+        t = F.regexp_replace(t, pattern, "")
+    return t
+
+
 def clean_text(text) -> Column:
     """Strip the printed bytes wrapper, escapes and a leading repost header.
 
     Escapes are deleted, not decoded; nothing is trimmed or lower-cased, and
     null text becomes the empty string.
     """
-    t = F.coalesce(_col(text), F.lit(""))
-    for pattern in (_BYTES_PREFIX, _TRAILING_QUOTE, _BYTE_ESCAPE, _UNICODE_ESCAPE, _REPOST_HEADER):
-        t = F.regexp_replace(t, pattern, "")
-    return t
+    return F.regexp_replace(_unwrapped(text), _REPOST_HEADER, "")
+
+
+def is_repost(text) -> Column:
+    """Whether ``clean_text`` removes a repost header from ``text``."""
+    return _unwrapped(text).rlike(_REPOST_HEADER)
 
 
 def tokens(text) -> Column:
@@ -119,6 +129,11 @@ def hashtag_count(text) -> Column:
     return _count(text, rf"#{WORD_CHAR}+")
 
 
+def hashtags(text) -> Column:
+    """The hashtags that ``hashtag_count`` counts, lower-cased and without ``#``."""
+    return F.transform(F.regexp_extract_all(F.coalesce(_col(text), F.lit("")), F.lit(rf"#({WORD_CHAR}+)"), 1), F.lower)
+
+
 def mention_count(text) -> Column:
     return _count(text, rf"@{WORD_CHAR}+")
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.operators import accounts as acct
+from murmuration.operators import campaigns
 from murmuration.operators import correlations as corr
 from murmuration.operators import distributions as dist
 from murmuration.operators import graph, models, terms
@@ -438,6 +439,21 @@ def post_communities(spark: SparkSession, base: str) -> DataFrame:
     return sim.post_communities(current_posts(spark, base), communities_table(spark, base))
 
 
+# --- signs of campaigns ----------------------------------------------------------------------------
+
+
+def hashtag_bursts(spark: SparkSession, base: str) -> DataFrame:
+    return campaigns.hashtag_bursts(feature_table(spark, base))
+
+
+def repost_text_cascades(spark: SparkSession, base: str) -> DataFrame:
+    return campaigns.repost_text_cascades(current_posts(spark, base))
+
+
+def account_lifetime_activity(spark: SparkSession, base: str) -> DataFrame:
+    return campaigns.account_lifetime_activity(feature_table(spark, base), T.accounts(spark, base))
+
+
 # --- export files ----------------------------------------------------------------------------------
 
 
