@@ -7,20 +7,18 @@ before the word or before that intensifier, times 1.25 for each ``!`` that
 follows the word before any other non-space character.  Each score is clamped to
 [-1, 1] and the post scores the mean, or 0 without polar words.
 
-The lexicon is a table ``(word, polarity, multiplier, kind)``.  A lexicon of
-bounded size is folded into the expression as a literal map, so scoring is a
-pure JVM expression with no join; a larger one is joined instead.
+The lexicon is a table ``(word, polarity, multiplier, kind)``: a curated word
+list that doesn't grow with the posts.  It is folded into the expression as a
+literal map, so scoring is a pure JVM expression with no join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.functions.text import SPACE_CLASS
 
-# Lexicons up to this many words become literal maps inside the expression.
-MAX_LITERAL_LEXICON = 5_000
 # Multiplier per following exclamation mark.
 EXCLAMATION_BOOST = 1.25
 
@@ -28,11 +26,6 @@ _WORD = r"[\p{L}']+"
 _WORD_WITH_TAIL = rf"{_WORD}[{SPACE_CLASS}!]*"
 
 
-def _lexicon_rows(lexicon: DataFrame) -> list | None:
-    rows = lexicon.select("word", "polarity", "multiplier", "kind").limit(MAX_LITERAL_LEXICON + 1).collect()
-    return None if len(rows) > MAX_LITERAL_LEXICON else rows
-
-
 def _map_literal(pairs: list[tuple[str, object]], value_type: str) -> Column:
     if not pairs:
         return F.create_map().cast(f"map<string,{value_type}>")
@@ -46,10 +39,8 @@ def _score(pol: Column, inten: Column, neg: Column, bangs: Column) -> Column:
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
 
 
-def _lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column] | None:
-    rows = _lexicon_rows(lexicon)
-    if rows is None:
-        return None
+def _lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column]:
+    rows = lexicon.select("word", "polarity", "multiplier", "kind").collect()
     kinds = _map_literal([(r["word"], r["kind"]) for r in rows], "string")
     values = _map_literal(
         [(r["word"], r["polarity"] if r["kind"] == "polar" else r["multiplier"]) for r in rows],
@@ -98,53 +89,12 @@ def _mean_score(words: Column) -> Column:
     return F.when(F.size(scores) > 0, total / F.size(scores)).otherwise(F.lit(0.0))
 
 
-def with_sentiment(df: DataFrame, id_col: str, text_col: str, lexicon: DataFrame,
-                   out: str = "sentiment") -> DataFrame:
-    """Add a sentiment column to ``df`` (one row per ``id_col``)."""
-    maps = _lexicon_maps(lexicon)
-    if maps is not None:
-        tmp = f"_{out}_words"
-        return (
-            df.withColumn(tmp, _words_expr(F.col(text_col), *maps).cast(
-                "array<struct<k:string,v:double,b:int>>"))
-            .withColumn(out, _mean_score(F.col(tmp)))
-            .drop(tmp)
-        )
-    return df.join(sentiment_by_join(df, id_col, text_col, lexicon), id_col, "left").withColumn(
-        out, F.coalesce(F.col(out), F.lit(0.0))
-    )
-
-
-def sentiment_by_join(df: DataFrame, id_col: str, text_col: str, lexicon: DataFrame) -> DataFrame:
-    """The same scores for a lexicon too large to inline: explode words, join, window."""
-    pieces = df.select(
-        id_col,
-        F.posexplode(
-            F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(_WORD_WITH_TAIL), 0)
-        ).alias("pos", "piece"),
-    ).select(
-        id_col, "pos",
-        F.regexp_extract("piece", rf"^{_WORD}", 0).alias("word"),
-        (F.length("piece") - F.length(F.replace(F.col("piece"), F.lit("!"), F.lit("")))).alias("b"),
-    )
-    lex = lexicon.select(
-        "word", F.col("kind").alias("k"),
-        F.when(F.col("kind") == "polar", F.col("polarity")).otherwise(F.col("multiplier")).alias("v"),
-    )
-    words = pieces.join(lex, "word", "left")
-    w = Window.partitionBy(id_col).orderBy("pos")
-    words = words.select(
-        id_col, "k", "v", "b",
-        F.lag("k", 1).over(w).alias("k1"), F.lag("v", 1).over(w).alias("v1"),
-        F.lag("k", 2).over(w).alias("k2"), F.lag("v", 2).over(w).alias("v2"),
-    )
-    inten = F.when(F.col("k1") == "intensifier", F.col("v1")).otherwise(F.lit(1.0))
-    neg = (
-        F.when(F.col("k1") == "negation", F.col("v1"))
-        .when((F.col("k1") == "intensifier") & (F.col("k2") == "negation"), F.col("v2"))
-        .otherwise(F.lit(1.0))
-    )
-    scored = words.where((F.col("k") == "polar") & F.col("v").isNotNull()).select(
-        id_col, _score(F.col("v"), inten, neg, F.col("b")).alias("s")
+def with_sentiment(df: DataFrame, text_col: str, lexicon: DataFrame, out: str = "sentiment") -> DataFrame:
+    """Add the sentiment of ``text_col`` to ``df``."""
+    tmp = f"_{out}_words"
+    words = _words_expr(F.col(text_col), *_lexicon_maps(lexicon))
+    return (
+        df.withColumn(tmp, words.cast("array<struct<k:string,v:double,b:int>>"))
+        .withColumn(out, _mean_score(F.col(tmp)))
+        .drop(tmp)
     )
-    return scored.groupBy(id_col).agg(F.avg("s").alias("sentiment"))

@@ -4,20 +4,17 @@ Exact quantiles never hold a group's values in one task or in memory: values
 are first reduced to (value, count) pairs, range-partitioned by (group, value),
 and each pair's rank comes from a running sum inside its range partition plus
 the totals of the partitions before it.  The order statistics a quantile needs
-are then picked with a broadcast of the (small) target table.
+are then picked by a join with the table of wanted positions.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmuration.session import broadcast_if_small
-
-# Distinct (group, value) pairs up to which quantiles use one in-memory aggregate.
-IN_MEMORY_DISTINCT_VALUES = 1_000_000
+from murmuration.session import cut_lineage
 
 
 def cumulative_counts(counts: DataFrame, keys: list[str], order_col: str, count_col: str,
@@ -26,9 +23,13 @@ def cumulative_counts(counts: DataFrame, keys: list[str], order_col: str, count_
 
     Rows are range-partitioned on ``keys + [order_col]``, so a key holding most
     rows is spread over many partitions; every window below is bounded by the
-    size of one range partition or by the number of partitions.
+    size of one range partition or by the number of partitions.  The partitioned
+    rows are written once, so that a recomputed task can't move range borders
+    between the running sums and the totals.
     """
-    parts = counts.repartitionByRange(*keys, order_col).withColumn("_pid", F.spark_partition_id())
+    parts = cut_lineage(
+        counts.repartitionByRange(*keys, order_col).withColumn("_pid", F.spark_partition_id())
+    )
     local = Window.partitionBy("_pid", *keys).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -37,7 +38,7 @@ def cumulative_counts(counts: DataFrame, keys: list[str], order_col: str, count_
     prior = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *keys, F.coalesce(F.sum("_pt").over(prior), F.lit(0)).alias("_off"))
     return (
-        parts.join(broadcast_if_small(offsets), ["_pid", *keys])
+        parts.join(offsets, ["_pid", *keys])
         .withColumn(out, F.col("_off") + F.col("_local"))
         .drop("_pid", "_local", "_off")
     )
@@ -49,18 +50,12 @@ def _lerp(lo: Column, hi: Column, t: Column) -> Column:
     return F.when(t >= 0.5, hi - d * (1.0 - t)).otherwise(lo + d * t)
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                    max_in_memory: int = IN_MEMORY_DISTINCT_VALUES) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Linear-interpolated quantiles of ``value`` per ``keys`` over non-null values.
 
     Quantile p sits at position (n - 1) p of the sorted values, counting from 0,
     between the two neighbouring order statistics.  Returns ``keys``, ``n`` and
     one column per name in ``probs``; keys without values are absent.
-
-    When there are at most ``max_in_memory`` distinct (key, value) pairs (checked
-    with a bounded count), Spark's exact ``percentile`` over the pairs and their
-    counts answers in one aggregate; beyond that the range-partitioned ranking
-    below is used, which holds no group in one task.
     """
     keys = list(keys)
     key_cols = keys or ["_all"]
@@ -68,16 +63,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
         *([F.col(k) for k in keys] or [F.lit(0).alias("_all")]), F.col(value).cast("double").alias("_v")
     )
     counts = v.groupBy(*key_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    if counts.limit(max_in_memory + 1).count() <= max_in_memory:
-        # Few distinct values: exact percentile over (value, count) pairs in one aggregate.
-        names = list(probs)
-        qs = F.percentile(F.col("_v"), [float(probs[k]) for k in names], F.col("_c"))
-        small = counts.groupBy(*key_cols).agg(F.sum("_c").alias("n"), qs.alias("_qs")).select(
-            *key_cols, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)]
-        )
-        return small.drop("_all") if not keys else small
     ranked = cumulative_counts(counts, key_cols, "_v", "_c", "_before")
-    totals = counts.groupBy(*key_cols).agg(F.sum("_c").alias("n"))
+    totals = ranked.groupBy(*key_cols).agg(F.sum("_c").alias("n"))
     prob_rows = F.array(*[
         F.struct(F.lit(name).alias("q"), F.lit(float(p)).alias("p")) for name, p in probs.items()
     ])
@@ -89,7 +76,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
         .withColumn("hi_k", F.ceil("pos").cast("long"))
     )
     idx = targets.select(*key_cols, F.explode(F.array_distinct(F.array("lo_k", "hi_k"))).alias("k"))
-    picked = ranked.join(broadcast_if_small(idx), key_cols).where(
+    picked = ranked.join(idx, key_cols).where(
         (F.col("_before") <= F.col("k")) & (F.col("k") < F.col("_before") + F.col("_c"))
     ).select(*key_cols, "k", "_v")
     lo = picked.select(*key_cols, F.col("k").alias("lo_k"), F.col("_v").alias("lo_v"))
@@ -120,101 +107,24 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str
     return out.select(*keys, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
 
 
-# ---------------------------------------------------------------------------
-# Upper tails of the F and chi-square distributions.  They are evaluated on a
-# handful of test statistics (one row per test), after the aggregation.
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """I_x(a, b), the regularised incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _betacf(b, a, 1.0 - x) / b
-
+def f_upper_tail(spark: SparkSession, f: float | None, df1: float | None, df2: float | None) -> float:
+    """P(F > f) for an F distribution with (df1, df2) degrees of freedom.
 
-def f_upper_tail(f: float, df1: float, df2: float) -> float:
-    """P(F > f) for an F distribution with (df1, df2) degrees of freedom."""
+    Evaluated on one test statistic, by the Commons Math library on Spark's
+    class path.  The beta function is called on the tail itself, since one
+    minus a cumulative probability would lose the digits of a small result.
+    """
     if f is None or df1 is None or df2 is None or df1 <= 0 or df2 <= 0 or math.isnan(f):
         return float("nan")
     if f <= 0:
         return 1.0
-    return regularized_beta(df2 / (df2 + df1 * f), df2 / 2.0, df1 / 2.0)
+    beta = spark._jvm.org.apache.commons.math3.special.Beta
+    return beta.regularizedBeta(df2 / (df2 + df1 * f), df2 / 2.0, df1 / 2.0)
 
 
-def regularized_gamma_q(a: float, x: float) -> float:
-    """Q(a, x) = 1 - P(a, x), the upper regularised incomplete gamma function."""
-    if x <= 0:
-        return 1.0
-    ln_front = -x + a * math.log(x) - math.lgamma(a)
-    if x < a + 1.0:
-        term = 1.0 / a
-        total = term
-        ap = a
-        for _ in range(100_000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * 1e-16:
-                break
-        return max(0.0, 1.0 - total * math.exp(ln_front))
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = d if abs(d) > tiny else tiny
-        c = b + an / c
-        c = c if abs(c) > tiny else tiny
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return math.exp(ln_front) * h
-
-
-def chi2_upper_tail(x: float, dof: float) -> float:
+def chi2_upper_tail(spark: SparkSession, x: float | None, dof: float | None) -> float:
+    """P(X > x) for a chi-square distribution with ``dof`` degrees of freedom."""
     if x is None or dof is None or dof <= 0 or math.isnan(x):
         return float("nan")
-    return regularized_gamma_q(dof / 2.0, x / 2.0)
-
-
-def nan_to_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
+    gamma = spark._jvm.org.apache.commons.math3.special.Gamma
+    return gamma.regularizedGammaQ(dof / 2.0, x / 2.0)

@@ -1,10 +1,10 @@
 """Correlation matrices and significance tests over post features.
 
-Pearson matrices are one aggregate: every pairwise sample covariance and
-standard deviation in a single pass with partial aggregation.  Spearman ranks
-come from MLlib's distributed rank correlation (a sort of (feature, value)
-pairs, ties sharing the mean rank).  Matrices are at most 17 x 17, the only
-results brought to the driver.
+Pearson matrices come from MLlib's tree aggregate of the features' moments.
+Spearman matrices are Pearson matrices of ranks, where ties share their mean
+rank: distinct values are counted and ranked, and the ranks joined back, so
+that a value most posts share (no links, no retweets) is one row when ranked.
+Matrices are at most 17 x 17, the only results brought to the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmuration.functions.stats import chi2_upper_tail, f_upper_tail
+from murmuration.functions.stats import chi2_upper_tail, cumulative_counts, f_upper_tail
+from murmuration.session import cut_lineage
 
 # The seventeen post features of the correlation matrices, in order.
 MATRIX_FEATURES = [
@@ -25,6 +26,10 @@ MATRIX_FEATURES = [
     "followers", "friends", "retwc", "follower_friend_ratio", "retweet_per_follower", "hour",
 ]
 
+# A value held by more than one in this many rows has its rank broadcast, which
+# bounds the broadcast to this many ranks a feature whatever the row count.
+FREQUENT_SHARE = 10_000
+
 # Feature subsets of subset_correlations.
 SUBSETS = {
     "engagement": ["retwc", "infiltration_ratio", "entropy", "sentiment"],
@@ -37,11 +42,29 @@ def zero_filled(features: DataFrame, names: list[str] = MATRIX_FEATURES) -> Data
     return features.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
 
 
-def _matrix(features: DataFrame, names: list[str], method: str) -> DataFrame:
+def average_ranks(features: DataFrame, names: list[str] = MATRIX_FEATURES) -> DataFrame:
+    """Each zero-filled feature replaced by its rank from 1, ties sharing their mean rank."""
+    rows = cut_lineage(zero_filled(features, names).withColumn("_row", F.monotonically_increasing_id()))
+    values = rows.select("_row", F.posexplode(F.array(*names)).alias("f", "v"))
+    counts = values.groupBy("f", "v").agg(F.count(F.lit(1)).alias("c"))
+    ranks = cut_lineage(
+        cumulative_counts(counts, ["f"], "v", "c").select(
+            "f", "v", (F.col("before") + (F.col("c") + 1) / 2).alias("rank"),
+            (F.col("c") * FREQUENT_SHARE > F.lit(rows.count())).alias("frequent"))
+    )
+    frequent = F.broadcast(ranks.where("frequent").drop("frequent"))
+    rare = ranks.where("not frequent").drop("frequent")
+    ranked = values.join(frequent, ["f", "v"]).unionByName(
+        values.join(frequent, ["f", "v"], "left_anti").join(rare, ["f", "v"]))
+    return ranked.groupBy("_row").agg(
+        *[F.max(F.when(F.col("f") == i, F.col("rank"))).alias(name) for i, name in enumerate(names)]
+    ).drop("_row")
+
+
+def _matrix(features: DataFrame, names: list[str]) -> DataFrame:
     """Correlation of every ordered pair of zero-filled features as (a, b, r).
 
-    MLlib aggregates the 17 x 17 moment matrix in one tree aggregate (Pearson)
-    or ranks the values with a distributed sort first (Spearman); a constant
+    MLlib aggregates the moment matrix in one tree aggregate; a constant
     feature gives null.
     """
     spark = features.sparkSession
@@ -52,7 +75,7 @@ def _matrix(features: DataFrame, names: list[str], method: str) -> DataFrame:
     spread = data.agg(*[(F.max(c) > F.min(c)).alias(c) for c in names]).head()
     varies = {c: bool(spread[c]) for c in names}
     if vec.limit(2).count() >= 2:
-        matrix = Correlation.corr(vec, "v", method).head()[0].toArray()
+        matrix = Correlation.corr(vec, "v", "pearson").head()[0].toArray()
     rows = []
     for i, a in enumerate(names):
         for j, b in enumerate(names):
@@ -66,12 +89,12 @@ def _matrix(features: DataFrame, names: list[str], method: str) -> DataFrame:
 
 def pearson_matrix(features: DataFrame, names: list[str] = MATRIX_FEATURES) -> DataFrame:
     """Pearson r for every ordered pair of zero-filled features (diagonal included)."""
-    return _matrix(features, names, "pearson")
+    return _matrix(features, names)
 
 
 def spearman_matrix(features: DataFrame, names: list[str] = MATRIX_FEATURES) -> DataFrame:
     """Spearman r (Pearson on average ranks) for every ordered pair of zero-filled features."""
-    return _matrix(features, names, "spearman")
+    return _matrix(cut_lineage(average_ranks(features, names)), names)
 
 
 def strong_correlations(pearson: DataFrame, spearman: DataFrame, threshold: float = 0.5,
@@ -150,7 +173,7 @@ def one_way_anova(df: DataFrame, by: str, value: str, test: str) -> tuple:
     f = p = sig = None
     if k >= 2 and df2 > 0 and row["ssw"] is not None and row["ssw"] > 0:
         f = (row["ssb"] / df1) / (row["ssw"] / df2)
-        p = f_upper_tail(f, df1, df2)
+        p = f_upper_tail(df.sparkSession, f, df1, df2)
         sig = p < 0.05
     return (test, f, df1 if k else None, df2 if k else None, p, sig)
 
@@ -187,5 +210,5 @@ def chi_square(cells: DataFrame, row: str, col: str, count: str = "n") -> DataFr
     chi2 = p = None
     if r >= 2 and c >= 2:
         chi2 = float(stat["chi2"])
-        p = chi2_upper_tail(chi2, dof)
+        p = chi2_upper_tail(cells.sparkSession, chi2, dof)
     return cells.sparkSession.createDataFrame([(chi2, dof, p)], "chi2 double, dof bigint, p double")

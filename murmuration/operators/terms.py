@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmuration.functions.text import term_array
-from murmuration.session import broadcast_if_small
 
 VOCABULARY_SIZE = 500
 TOP_TERMS = 10
@@ -157,7 +156,7 @@ def cluster_term_weights(tfidf: DataFrame, vocabulary: DataFrame, labels: DataFr
     labelled = labels.where(F.col("cluster").isNotNull())
     sums = tfidf.join(labelled, "tweet_id").groupBy("cluster", "term").agg(F.sum("weight").alias("score"))
     clusters = labelled.select("cluster").distinct()
-    grid = broadcast_if_small(clusters).join(F.broadcast(vocabulary.select("term")), how="inner", on=F.lit(True))
+    grid = clusters.join(F.broadcast(vocabulary.select("term")), how="inner", on=F.lit(True))
     return grid.join(sums, ["cluster", "term"], "left").select(
         F.col("cluster").cast("int").alias("cluster"), "term",
         F.coalesce(F.col("score"), F.lit(0.0)).alias("score"),

@@ -75,7 +75,7 @@ def post_features(posts: DataFrame, lexicon: DataFrame, accounts: DataFrame) ->
     """Full feature table (published columns plus ``EXTRA_COLUMNS``) of current posts."""
     df = with_cleaned_text(posts)
     df = tx.with_word_entropy(df, "cleaned_text")
-    df = with_sentiment(df, "tweet_id", "cleaned_text", lexicon)
+    df = with_sentiment(df, "cleaned_text", lexicon)
     df = with_text_counts(df)
     df = df.withColumn(
         "content_type",

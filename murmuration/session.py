@@ -1,8 +1,7 @@
 """Session helpers shared by every job.
 
-Every job in this package works in UTC, keeps lineage short by writing
-intermediate tables into the cluster's shared checkpoint folder, and
-broadcasts only inputs whose size has been checked.
+Every job in this package works in UTC and keeps lineage short by writing
+intermediate tables into the cluster's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -11,10 +10,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side may have before a job refuses to broadcast it.
-DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -56,13 +51,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting that it has at most ``max_rows`` rows.
-
-    Otherwise the plain DataFrame is returned and the join stays a shuffle join,
-    which adaptive execution may still turn into a broadcast from runtime sizes.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -1,4 +1,7 @@
+from unittest import mock
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,28 +10,24 @@ from murmuration.operators import correlations as corr
 from murmuration.operators.distributions import box_stats
 
 
-def _quartiles(spark, values, max_in_memory):
+def _quartiles(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    return exact_quantiles(df, [], "x", {"q1": 0.25, "q2": 0.5, "q3": 0.75, "p95": 0.95},
-                           max_in_memory=max_in_memory).head()
+    return exact_quantiles(df, [], "x", {"q1": 0.25, "q2": 0.5, "q3": 0.75, "p95": 0.95}).head()
 
 
-@pytest.mark.parametrize("max_in_memory", [0, 1_000_000])
-def test_exact_quantiles_worked_case(spark, max_in_memory):
-    row = _quartiles(spark, [1.0, 2.0, 3.0, 10.0, None], max_in_memory)
+def test_exact_quantiles_worked_case(spark):
+    row = _quartiles(spark, [1.0, 2.0, 3.0, 10.0, None])
     assert (row["n"], row["q1"], row["q2"], row["q3"]) == (4, 1.75, 2.5, 4.75)
     assert row["p95"] == pytest.approx(8.95)
 
 
-@pytest.mark.parametrize("max_in_memory", [0, 1_000_000])
-def test_exact_quantiles_match_numpy_with_groups_and_ties(spark, max_in_memory):
+def test_exact_quantiles_match_numpy_with_groups_and_ties(spark):
     rng = np.random.default_rng(7)
     rows = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 3000), rng.integers(0, 200, 3000) / 7.0)]
     # one hot group holding most rows
     rows += [(9, float(v)) for v in rng.normal(size=5000)]
     df = spark.createDataFrame(rows, "g int, x double").repartition(7)
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", {"a": 0.1, "b": 0.5, "c": 0.99},
-                                             max_in_memory=max_in_memory).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", {"a": 0.1, "b": 0.5, "c": 0.99}).collect()}
     for g in {r[0] for r in rows}:
         xs = np.array([v for k, v in rows if k == g])
         for name, p in (("a", 0.1), ("b", 0.5), ("c", 0.99)):
@@ -59,6 +58,19 @@ def test_pearson_and_spearman_worked_case(spark):
     assert p[("x", "x")] == 1.0
 
 
+def test_spearman_with_one_value_in_most_rows(spark):
+    rng = np.random.default_rng(3)
+    x = np.where(rng.random(4000) < 0.9, 0.0, rng.integers(1, 40, 4000))
+    y = np.where(rng.random(4000) < 0.5, x, rng.normal(size=4000))
+    df = spark.createDataFrame(pd.DataFrame({"x": x, "y": y})).repartition(5)
+    want = pd.DataFrame({"x": x, "y": y}).rank().corr().loc["x", "y"]
+    # 1 sends every rank through the shuffled join; the default broadcasts the frequent ones
+    for share in (1, corr.FREQUENT_SHARE):
+        with mock.patch.object(corr, "FREQUENT_SHARE", share):
+            got = {(r.a, r.b): r.r for r in corr.spearman_matrix(df, ["x", "y"]).collect()}
+        assert got[("x", "y")] == pytest.approx(want, rel=1e-9)
+
+
 def test_subset_correlations_pairwise_complete(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, None), (3.0, 7.0), (4.0, 8.0)], "u double, v double")
     out = {(r.a, r.b): r for r in corr.subset_correlations(df, {"s": ["u", "v"]}).collect()}
@@ -80,12 +92,14 @@ def test_anova_single_group_is_null(spark):
     assert corr.one_way_anova(df, "g", "x", "t")[1] is None
 
 
-def test_distribution_tails():
+def test_distribution_tails(spark):
     # F(2, d2) has survival (1 + 2x/d2) ** (-d2/2)
-    assert f_upper_tail(13.0, 2, 6) == pytest.approx((1 + 2 * 13.0 / 6) ** -3, rel=1e-12)
+    assert f_upper_tail(spark, 13.0, 2, 6) == pytest.approx((1 + 2 * 13.0 / 6) ** -3, rel=1e-12)
     # chi-square with 2 dof has survival exp(-x/2)
-    assert chi2_upper_tail(3.0, 2) == pytest.approx(np.exp(-1.5), rel=1e-12)
-    assert chi2_upper_tail(10.0, 5) == pytest.approx(0.0752352, abs=1e-6)
+    assert chi2_upper_tail(spark, 3.0, 2) == pytest.approx(np.exp(-1.5), rel=1e-12)
+    # F(2, d2) tends to exp(-x); at 1e12 rows, doubles near 1 leave about six digits of the tail
+    assert f_upper_tail(spark, 5.0, 2, 10**12) == pytest.approx(np.exp(-5.0), rel=1e-6)
+    assert chi2_upper_tail(spark, 10.0, 5) == pytest.approx(0.0752352, abs=1e-6)
 
 
 def test_chi_square_independent_table(spark):

@@ -96,6 +96,6 @@ def test_sentiment_rules(spark):
     )
     texts = ["good", "very good", "not good", "good!", "table", "not very good", "Good ! !"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, t string")
-    out = [r["sentiment"] for r in with_sentiment(df, "id", "t", lex).orderBy("id").collect()]
+    out = [r["sentiment"] for r in with_sentiment(df, "t", lex).orderBy("id").collect()]
     expected = [0.7, 0.91, -0.35, 0.875, 0.0, -0.455, 1.0]
     assert out == pytest.approx(expected, abs=1e-12)
