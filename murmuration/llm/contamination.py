@@ -51,13 +51,16 @@ def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return np.where(known, keys | np.uint64(1), np.uint64(0))
 
 
-def best_overlap(equal: np.ndarray) -> tuple[int, int, int]:
-    """Start, end and equal words of the stretch where equal words most outweigh others, four to one."""
-    total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -4))])
-    gain = total - np.minimum.accumulate(total)
-    end = int(gain.argmax())
-    start = int(total[:end + 1].argmin())
-    return start, end, int(equal[start:end].sum())
+def longest_overlap(equal: np.ndarray) -> tuple[int, int, int]:
+    """Start, end and equal words of the longest stretch with LEAST_SHARE equal words, without unequal ends."""
+    percent = round(100 * LEAST_SHARE)
+    # A stretch has the share if this sum is no lower at its end than at its start.
+    total = np.concatenate([[0], np.cumsum(np.where(equal, 100 - percent, -percent))])
+    highest = np.maximum.accumulate(total[::-1])[::-1]  # from each place on
+    ends = np.searchsorted(-highest, -total, "right") - 1
+    start = int((ends - np.arange(len(total))).argmax())
+    inside = start + np.flatnonzero(equal[start:ends[start]])
+    return (int(inside[0]), int(inside[-1]) + 1, len(inside)) if len(inside) else (start, start, 0)
 
 
 class SeedIndex:
@@ -93,8 +96,8 @@ class SeedIndex:
         for k, shift in places:
             test = self.items[k][1]
             low, high = max(0, shift), min(len(words), shift + len(test))
-            start, end, equal = best_overlap(words[low:high] == test[low - shift:high - shift])
-            if equal >= min(LEAST_WORDS, len(test)) and equal >= LEAST_SHARE * (end - start):
+            start, end, equal = longest_overlap(words[low:high] == test[low - shift:high - shift])
+            if equal >= min(LEAST_WORDS, len(test)):
                 best[k] = max(best.get(k, (0, 0, 0)), (equal, start - end, low + start))
         for k, (equal, length, start) in sorted(best.items()):
             yield self.items[k][0], start, -length, equal

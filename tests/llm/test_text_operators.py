@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,24 @@ def test_contamination_tolerates_substitutions(spark):
     assert {(r["doc_id"], r["item_id"], r["start"], r["n_equal"]) for r in found} == {(0, 5, 50, 38), (3, 5, 0, 40)}
 
 
+def test_contamination_finds_a_short_item_with_any_word_replaced(spark):
+    item = prose(12, 15)
+    copies = [[*item.split()[:k], "other", *item.split()[k + 1:]] for k in range(15)]
+    docs = spark.createDataFrame([(k, f"x y {' '.join(words)} z") for k, words in enumerate(copies)], "doc_id long, text string")
+    found = contamination.find_contamination(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_equal"] for r in found} == dict.fromkeys(range(15), 14)
+
+
+def test_longest_overlap_equals_every_stretch_tried():
+    rng = random.Random(6)
+    for _ in range(300):
+        equal = np.array([rng.random() < 0.7 for _ in range(rng.randint(0, 25))], bool)
+        spans = [(i, j) for i in range(len(equal) + 1) for j in range(i, len(equal) + 1) if 5 * equal[i:j].sum() >= 4 * (j - i)]
+        first = max(spans, key=lambda s: (s[1] - s[0], -s[0]))
+        start, end, n_equal = contamination.longest_overlap(equal)
+        assert n_equal == equal[start:end].sum() == equal[slice(*first)].sum()
+
+
 def test_preference_pairs_share_their_first_turns(spark):
     rows = [(1, s, t, r, x) for s, last in (("chosen", "yes"), ("rejected", "no"))  # turns made up for the test
             for t, r, x in ((0, "user", "hi"), (1, "assistant", last))] + [(None, "chosen", 0, "user", "lost")]
