@@ -1,7 +1,7 @@
 """Quality rules: documents whose text statistics are outliers for their language and source.
 
 Each document's counts are turned into a short vector.  For every language and
-source a minimum-covariance-determinant estimate is found by concentration
+source (or more, where these are small) a minimum-covariance-determinant estimate is found by concentration
 steps: keep the share of documents nearest to the current centre, estimate
 centre and covariance from them, repeat while the determinant falls.  Bad text
 thus can't hide itself by stretching the estimate.  Documents whose Mahalanobis
@@ -26,7 +26,7 @@ SYMBOLS = "[^#*$%&|<>]+"
 PARTS = {"word_length": 0.08, "symbol_share": 0.05, "duplicate_lines": 0.15, "repeated_words": 0.15}
 # Share of a group's documents that its estimate rests on.
 CORE_SHARE = 0.75
-# Groups with fewer documents are judged together with the other small groups of their language.
+# Sources with fewer documents are judged by their whole language, languages with fewer by all documents.
 LEAST_GROUP = 200
 # Squared distance that a chi-square variable with 4 degrees of freedom passes once in ten million.
 LIMIT = 38.2
@@ -99,12 +99,22 @@ def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
-    """Give each row its ``_group``: language and source, or the language where that is too small."""
-    key = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"})
-    sizes = rows.groupBy(key.alias("_key")).count()
-    return (rows.withColumn("_key", key).join(sizes, "_key")
-            .withColumn("_group", F.when(F.col("count") >= LEAST_GROUP, F.col("_key"))
-                        .otherwise(F.coalesce("lang", F.lit("")))).drop("_key", "count"))
+    """Give each row the ``_group`` that judges it and ``_groups``, all whose estimates it is part of.
+
+    A row is judged by its language and source, by its whole language where that is
+    too small, and by all rows where the language is too small as well.
+    """
+    key = lambda *names: F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+    sizes = rows.groupBy(key("lang", "source").alias("_key"), key("lang").alias("_lang")).count()
+    langs = sizes.groupBy("_lang").agg(F.sum("count").alias("_in_lang"), F.min("count").alias("_least"))
+    least = langs.agg(F.min("_in_lang").alias("_least_lang"))  # one row
+    own, whole, every = F.col("count") >= LEAST_GROUP, F.col("_in_lang") >= LEAST_GROUP, F.lit("all")
+    groups = sizes.join(langs, "_lang").crossJoin(F.broadcast(least)).select(
+        "_key", F.when(own, F.col("_key")).when(whole, F.col("_lang")).otherwise(every).alias("_group"),
+        F.array_compact(F.array(F.when(own, F.col("_key")),
+                                F.when(whole & (F.col("_least") < LEAST_GROUP), F.col("_lang")),
+                                F.when(F.col("_least_lang") < LEAST_GROUP, every))).alias("_groups"))
+    return rows.withColumn("_key", key("lang", "source")).join(groups, "_key").drop("_key")
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
@@ -134,17 +144,15 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: int = 5
 
     ``base_failed`` marks texts with fewer than ``least_words`` words or more than
     ``most_repeated`` percent of words in repeated three-word windows.  They are
-    rejected and have no part in the estimates.  Null languages and sources form
-    groups of their own.  Groups too small to judge even by language keep their
-    documents, with a null distance.
+    rejected and have no part in the estimates; their distance is null.  Null
+    languages and sources form groups of their own.
     """
     rows = text_statistics(docs, "lang", "source").withColumn(
         "base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
     rows = cut_lineage(rows.withColumns(_vector()))
     good = cut_lineage(_grouped(rows.where(~F.col("base_failed"))))
-    large = good.groupBy("_group").count().where(F.col("count") >= LEAST_GROUP).select("_group")
-    estimates = robust_estimates(good.join(large, "_group", "left_semi"))
+    estimates = robust_estimates(good.select(F.explode("_groups").alias("_group"), *PARTS))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     judged = _distances(good, estimates).select(*columns, "distance")
     return (judged.unionByName(rows.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance")))
-            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= LIMIT)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= LIMIT)))

@@ -108,6 +108,17 @@ def test_quality_rejects_outliers_of_a_group(spark):
     assert not kept.pop(1000) and all(kept.values())
 
 
+def test_quality_judges_small_sources_and_rare_languages(spark):
+    groups = [("en", "large")] * 300 + [("en", "small")] * 5 + [("xx", "rare")] * 5
+    bad = [(1000 + i, prose(i, 80).replace(" ", "###! "), lang, source) for i, (lang, source) in enumerate([("en", "small"), ("xx", "rare"), (None, None)])]
+    rows = [(i, prose(i, 80), *group) for i, group in enumerate(groups)] + bad
+    schema = "doc_id long, text string, lang string, source string"
+    for table in (rows, rows[200:]):  # with and without a group of its own size
+        found = quality.judge_quality(spark.createDataFrame(table, schema)).collect()
+        assert {r["doc_id"] for r in found if not r["kept"]} == {1000, 1001, 1002}
+        assert all(r["distance"] is not None for r in found)
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(0, "Some text.\n\nReleased under the MIT License. mit\nlicense"), (1, None), (2, "mit licenses; no license"),
             (3, "x\n\nRedistribution and use in source and binary forms, with or without modification,\nare permitted provided "
