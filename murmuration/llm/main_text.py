@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Elements whose content is never text of the page.
-UNREAD = "script|style|noscript|template|title|textarea|select|svg|math|iframe|object|button|canvas|audio|video"
+# Elements whose content is never text of the page.  Only script and style run to its end if not closed.
+UNREAD = "noscript|template|title|textarea|select|svg|math|iframe|object|button|canvas|audio|video"
+UNREAD_NAMES = set(UNREAD.split("|"))
 TAGS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"|<({UNREAD})(?=[\s/>])[^>]*(?<!/)>(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-z][^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
@@ -33,9 +35,15 @@ ASIDE_NAMES = re.compile(
     r"disqus|footer|gdpr|legal|login|masthead|menu\w*|modal|nav\w*|newsletter\w*|notice\w*|notification\w*|pager|"
     r"pagination|popup|promo\w*|recommend\w*|related|replies|responses|search|share|sharing|sidebar\w*|signup|"
     r"social\w*|sponsor\w*|subscri\w*|teaser\w*|toolbar|topbar|trending|widget\w*)\b")
+# Of these, the ones whose articles are not the page's own: comments, adverts, sidebars and lists of other pages.
+OTHER_NAMES = re.compile(
+    r"\b(?:ads?|advert\w*|comment\w*|disqus|promo\w*|recommend\w*|related|replies|responses|sponsor\w*|teaser\w*|trending|"
+    r"widget\w*)\b|(?<![\w-])sidebar(?![\w-])")
+# Names that say what else a page has, such as "has-sidebar".
+LAYOUT_NAMES = re.compile(r"(?<![\w-])(?:has|with|no|without)-[\w-]+")
 HEADER_NAMES = re.compile(r"\b(?:page-?header|site-?header|header)\b")
 ARTICLE_NAMES = re.compile(r"\b(?:articlebody|article|entry-content|post-content|story-body|role=\W*main)\b")
-IN_ASIDE, IN_PAGE, IN_ARTICLE = -1, 0, 1
+IN_OTHER, IN_ASIDE, IN_PAGE, IN_ARTICLE = -2, -1, 0, 1  # in IN_OTHER no article can begin
 
 # Labelled pages, each a row of blocks: words, share of linked words, part of the page, main text or not.
 LABELLED_PAGES = [
@@ -59,20 +67,23 @@ def _part(tag: str, attributes: str, around: int) -> int:
     """The part of the page that an element opens, or the one around it."""
     names = " ".join(re.findall(r"(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", attributes, re.I))
     names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().replace("_", "-")
-    if around == IN_ARTICLE and (tag == "header" or HEADER_NAMES.search(names)):
-        return around  # an article's own heading
-    if tag in ASIDE or ASIDE_NAMES.search(names) or HEADER_NAMES.search(names):
-        return IN_ASIDE
-    if around != IN_ASIDE and (tag in ARTICLE or ARTICLE_NAMES.search(names)):
+    names = LAYOUT_NAMES.sub("", names)
+    if around == IN_OTHER or around == IN_ARTICLE and (tag == "header" or HEADER_NAMES.search(names)):
+        return around  # the latter is an article's own heading
+    if tag in ASIDE and tag != "form" or OTHER_NAMES.search(names):
+        return IN_OTHER
+    if tag in ARTICLE:
         return IN_ARTICLE
-    return around
+    if tag == "form" or ASIDE_NAMES.search(names) or HEADER_NAMES.search(names):
+        return IN_ASIDE
+    return IN_ARTICLE if ARTICLE_NAMES.search(names) else around
 
 
 def text_blocks(html: str) -> list[Block]:
     """(text, words, linked words, part of the page) of each block, in page order."""
     blocks: list[Block] = []
     pieces: list[str] = []
-    open_tags: list[tuple[str, int]] = []
+    open_tags: list[tuple[str, int, int]] = []  # name, part around it, blocks before it
     linked = at = 0
     in_link, part = False, IN_PAGE
 
@@ -80,7 +91,7 @@ def text_blocks(html: str) -> list[Block]:
         nonlocal linked
         words = "".join(pieces).split()
         if words:
-            blocks.append((" ".join(words), len(words), min(linked, len(words)), part))
+            blocks.append((" ".join(words), len(words), min(linked, len(words)), max(part, IN_ASIDE)))
         pieces.clear()
         linked = 0
 
@@ -94,7 +105,7 @@ def text_blocks(html: str) -> list[Block]:
     for match in TAGS.finditer(html):
         read(html[at:match.start()])
         at = match.end()
-        ends, tag, attributes = match[2], (match[3] or "").lower(), match[4] or ""
+        ends, tag, attributes = match[3], (match[4] or "").lower(), match[5] or ""
         if not tag:
             continue
         if tag == "a":
@@ -102,21 +113,20 @@ def text_blocks(html: str) -> list[Block]:
         if tag in INLINE:
             continue
         close()
-        if tag in VOID or tag in ("html", "body", "head"):
+        if tag in VOID or tag in ("html", "body", "head") or tag in UNREAD_NAMES and attributes.endswith("/"):
             continue
         if ends:
-            places = [i for i, (name, _) in enumerate(open_tags) if name == tag]
+            places = [i for i, (name, *_) in enumerate(open_tags) if name == tag]
             if places:
-                part = open_tags[places[-1]][1]
+                _, part, before = open_tags[places[-1]]
+                if tag in UNREAD_NAMES:  # one that holds another of its kind
+                    del blocks[before:]
                 del open_tags[places[-1]:]
             continue
         if open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] == tag == "li"):  # closed by what follows
             part = open_tags.pop()[1]
-        open_tags.append((tag, part))
-        inner = _part(tag, attributes, part)
-        if part == IN_ASIDE and tag in ARTICLE and any(name == "form" for name, _ in open_tags) and inner != part:
-            inner = IN_ARTICLE
-        part = inner
+        open_tags.append((tag, part, len(blocks)))
+        part = part if tag in UNREAD_NAMES else _part(tag, attributes, part)
     read(html[at:])
     close()
     return blocks

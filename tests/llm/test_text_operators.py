@@ -196,6 +196,22 @@ def test_main_text_leaves_out_the_frame_of_a_page():
     assert main_text.main_text(None) == main_text.main_text("<") .strip("<") == ""
 
 
+@pytest.mark.parametrize("before", [
+    "<svg-icon name=a></svg-icon>", "<video-player>", "<button-group>", "<button class=menu>", "<object data=x>", "<select>",
+    "<button><button>Close</button>", "<svg><svg><text>no</text></svg><text>no</text></svg>"])
+def test_main_text_reads_on_after_elements_that_are_not_closed(before):
+    assert main_text.main_text(f"<article>{before}<p>First part goes on for a while.</p><p>Then it ends.</p></article>") == (
+        "First part goes on for a while. Then it ends.")
+
+
+def test_main_text_finds_the_article_in_a_page_with_a_sidebar():
+    article = "<article class='post category-social'><p>First part goes on for a while.</p></article>"
+    for wrapper in ("div class='site-content has-sidebar'", "div class='content sidebar-right'", "div class=nav-open", "form id=page"):
+        assert main_text.main_text(f"<{wrapper}>{article}</div>") == "First part goes on for a while."
+    for wrapper in ("aside", "div class=sidebar", "div id=comments", "div class='ad top'", "div class=related-posts"):
+        assert main_text.main_text(f"<main><p>The text of this page.</p></main><{wrapper}>{article}") == "The text of this page."
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>" + prose(11, 60)
     rows = [(3, "http://a.b.example/x y", long), (1, "http://a.b.example/x y", long), (2, None, long), (4, "u", ""), (5, "u", None), (6, "v", "ü")]
