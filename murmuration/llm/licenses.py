@@ -10,6 +10,7 @@ all (length filter), and have enough of them left after the first shared one
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -45,10 +46,11 @@ def _words(text):
     return F.array_remove(F.split(text, SEPARATORS), "")
 
 
-def scan_blocks(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
+def scan_blocks(docs: DataFrame, templates: list[tuple[str, str]], threshold: float) -> DataFrame:
     """Word count, phrase places and each paragraph's template words of every row.
 
     Words are runs of digits, letters and non-ASCII characters after lower-casing.
+    Paragraphs with too few template words for any template at ``threshold`` are left out.
     """
     vocabulary = F.array(*(F.lit(word) for word in sorted({w for _, text in templates for w in text.split()})))
     text = F.lower(F.coalesce("text", F.lit("")))
@@ -67,12 +69,12 @@ def scan_blocks(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
     docs = docs.withColumn("_places", F.struct(*(places(p).alias(label) for p, label in PHRASES.items())))
     every = F.concat(*(F.col(f"_places.{label}") for label in PHRASES.values()))
     blocks = F.transform(F.split("_text", "\n\\s*\n"), lambda b: F.array_intersect(_words(b), vocabulary))
-    least = min(len(set(text.split())) for _, text in templates)
+    least = max(1, min(math.ceil(len(set(text.split())) * threshold - 1e-9) for _, text in templates))
     return docs.select(
         "doc_id", F.size("_words").cast("long").alias("n_words"), F.size(every).cast("long").alias("n_base"),
         F.array_min(every).alias("first_word"), F.array_max(every).alias("last_word"),
         F.array_compact(F.array(*(F.when(F.size(f"_places.{x}") > 0, F.lit(x)) for x in PHRASES.values()))).alias("base"),
-        F.filter(blocks, lambda b: F.size(b) * 4 >= least * 3).alias("blocks"))
+        F.filter(blocks, lambda b: F.size(b) >= least).alias("blocks"))
 
 
 def similar_templates(blocks: DataFrame, templates: list[tuple[str, str]], threshold: float) -> DataFrame:
@@ -113,7 +115,7 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.9,
     (with those of matched templates) and score: the best containment, 1 for a
     base phrase, 0 without evidence.  A null text counts as empty.
     """
-    stored = cut_lineage(scan_blocks(docs, templates).withColumn("_row", F.expr("uuid()")))
+    stored = cut_lineage(scan_blocks(docs, templates, threshold).withColumn("_row", F.expr("uuid()")))
     blocks = stored.where(F.size("blocks") > 0).select("_row", F.posexplode("blocks").alias("_at", "words"))
     found = similar_templates(blocks.select(F.struct("_row", "_at").alias("block_id"), "words"), templates, threshold)
     found = found.groupBy(F.col("block_id._row").alias("_row")).agg(

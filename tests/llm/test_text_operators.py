@@ -129,6 +129,12 @@ def test_license_phrases_and_notices(spark):
     assert found[3]["base_labels"] == "" and found[1]["n_words"] == 0
 
 
+def test_license_threshold_holds_for_short_notices(spark):
+    docs = spark.createDataFrame([(0, "All rights held.")], "doc_id long, text string")
+    for threshold, labels in ((0.5, "proprietary"), (0.9, "")):
+        assert licenses.scan_licenses(docs, threshold, [("proprietary", "all rights reserved")]).first()["labels"] == labels
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(4)
     rows = [(i, prose(i, 40) + (f" {rng.choice(['blockhead', 'blockheads'])} " if i % 4 == 0 else " ") + prose(i + 5000, 40), int(i % 4 == 0))
