@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm import captures, contamination, licenses, main_text, near_duplicates, packing, quality, token_counts, toxicity
+from murmuration.llm import (
+    captures,
+    centroids,
+    contamination,
+    licenses,
+    main_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    ranked_search,
+    token_counts,
+    toxicity,
+)
 from murmuration.sources.tables import read_table
 
 # Ids that end a document in a packed sequence.
@@ -69,3 +82,18 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Exact token counts of every document."""
     return token_counts.count_tokens(read_table(spark, base, "documents"), byte_tokenizer())
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Embeddings split into 16 clusters."""
+    return centroids.cluster_vectors(read_table(spark, base, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.find_personal_data(read_table(spark, base, "documents"))
