@@ -6,14 +6,15 @@ values, so that places are filled evenly and most shingles stop after the first.
 Documents that agree in a band of the signature are candidates; a candidate pair
 is linked only if the full sets are similar enough.
 
-In each bucket of a band, every document is first compared with two hubs, so a
-group of any number of copies gives at most twice as many comparisons as it has
-members.  Hubs are drawn by a hash of document and bucket: the many buckets of one
-large group then have different hubs, which together link most of it.  The
-documents that this leaves outside their first hub's group are then joined with all other
-candidates by prefix and position filters: two sets that are similar enough must
-share one of their rarest shingles, and have enough shingles left from there on.  After that no pair of a bucket is both unlinked and similar.
-With the default bands a pair at exactly 0.8 is missed about twice in 100,000.
+In each bucket of a band one document, the hub, is drawn by a hash, and the others are
+compared with it; so a group of any number of copies gives fewer comparisons than it
+has members.  The buckets of one large group have different hubs, which together link
+most of it.  Each further round draws new hubs and compares only documents of
+different groups with them.  What is still apart after the last round is compared
+exactly, by prefix and position filters: two sets that are similar enough must share one of their
+rarest shingles, and have enough shingles left from there on.  After that no pair of a
+bucket is both unlinked and similar.  With the default bands a pair at exactly 0.8 is
+missed about twice in 100,000.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ from pyspark.sql import types as T
 from murmuration.session import cut_lineage
 
 BANDS, ROWS = 36, 6
+# Bands that each round of hubs looks at.  The first ones link most copies, which the later rounds then skip.
+ROUNDS = (6, 36, 36)
+# Links that one task takes over to find the groups that they make.
+ONE_TASK_LINKS = 20_000
 # Frequent shingles whose order the prefix filter knows, and how often each occurs at least; others come before them.
 FREQUENT_SHINGLES = 100_000
 LEAST_FREQUENT = 10
@@ -181,29 +186,63 @@ def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
     return sets.mapInArrow(prefixes, "set_id long, size long, shingle long, left long")
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """node and the smallest node of its group, by union-find over all links of the task."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (up := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[up]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            a, b = root(a), root(b)
+            parent[max(a, b)] = min(a, b)
+    yield pa.record_batch([pa.array(parent, pa.int64()), pa.array([root(node) for node in [*parent]], pa.int64())], names=["node", "parent"])
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
-    """node and group for every node of ``links`` (a, b), by union-find in rounds.
+    """node and group for every node of ``links`` (a, b).
 
     Every node hangs itself under its smallest neighbour, then links are redrawn
     between the roots.  Node ids must be in random order, as hashes are, so that
-    each round removes a constant share of the nodes.
+    each round removes a constant share of the nodes.  Once few links are left, one
+    task joins their ends by union-find.
     """
-    links = cut_lineage(links.where("a <> b").distinct())
-    groups = None
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        parents = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-                              .select("node", F.least("node", "parent").alias("parent")))
+    links, groups, few = cut_lineage(links.where("a <> b").distinct()), None, False
+    while not few:
+        few = links.count() <= ONE_TASK_LINKS
+        if few:
+            parents = links.coalesce(1).mapInArrow(_joined, "node long, parent long")
+        else:
+            both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            parents = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
+                                  .select("node", F.least("node", "parent").alias("parent")))
+            for end in ("a", "b"):
+                links = links.join(parents.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("parent", end)
+            links = cut_lineage(links.where("a <> b").distinct())
         if groups is None:
             groups = parents.withColumnRenamed("parent", "group")
         else:
             groups = groups.join(parents.withColumnRenamed("node", "group"), "group", "left").select(
                 "node", F.coalesce("parent", "group").alias("group"))
-        for end in ("a", "b"):
-            links = links.join(parents.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("parent", end)
-        links = cut_lineage(links.where("a <> b").distinct())
-        if links.isEmpty():
-            return cut_lineage(groups)
+    return cut_lineage(groups)
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``rows`` with each set's ``group``, its own id as long as nothing is linked to it."""
+    if groups is None:
+        return rows.withColumn("group", F.col("set_id"))
+    return rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+
+
+def _beside_hubs(members: DataFrame, groups: DataFrame | None, number: int) -> DataFrame:
+    """The members of each bucket that are in another group than its hub, drawn anew for each ``number``."""
+    grouped = _with_groups(members, groups)
+    drawn = F.struct(F.xxhash64("set_id", "key", F.lit(number)).alias("draw"), "set_id", "size", "group")
+    hubs = grouped.groupBy("key").agg(F.min(drawn).alias("hub"), F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    return grouped.join(hubs.select("key", "hub"), "key").where(F.col("group") != F.col("hub.group"))
 
 
 def group_near_duplicates(docs: DataFrame, words_each: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -211,34 +250,30 @@ def group_near_duplicates(docs: DataFrame, words_each: int = 5, threshold: float
 
     Linked rows, directly or through others, form a component; its id is its
     smallest doc_id, and ``kept`` marks the row that carries it.  Null texts and
-    texts without words have an empty set and stay alone.  Rows with a null doc_id
-    are compared like others; a component without any other id has a null id and
-    keeps its rows.
+    texts without words have an empty set and stay alone; very long texts count
+    with all their shingles.  Rows with a null doc_id are compared like others; a
+    component without any other id has a null id and keeps its rows.
     """
     prints = cut_lineage(fingerprints(docs, words_each))
     distinct = prints.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("_doc"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys"))
-    places = distinct.select("set_id", "size", F.explode_outer("keys").alias("key"))
-    drawn, one = F.xxhash64("set_id", "key"), F.struct(F.col("set_id").alias("hub"), F.col("size").alias("hub_size"))
-    hubs = places.groupBy("key").agg(F.min_by(one, drawn).alias("first"), F.max_by(one, drawn).alias("second")).where(
-        "first.hub <> second.hub")
-    members = cut_lineage(places.join(hubs, "key").select("set_id", "size", F.col("first.hub").alias("hub"), "first", "second"))
-    like = (F.least("size", "hub_size") >= threshold * F.greatest("size", "hub_size") - 1e-6)
-    pairs = cut_lineage(members.select("set_id", "size", F.inline(F.array("first", "second")))
-                        .where((F.col("set_id") != F.col("hub")) & like)
-                        .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct())
+    places = distinct.select("set_id", "size", F.posexplode("keys").alias("band", "key"))
+    shared = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    members = cut_lineage(places.join(shared, "key").select("set_id", "size", "band", "key"))
     inside = members.select("set_id").distinct()
     sets = cut_lineage(_sets(docs, distinct.join(inside, "set_id", "left_semi").select("_doc"), words_each))
-    links = cut_lineage(similar_sets(pairs, sets, threshold))
-    groups = connected_groups(links)
-
-    grouped = members.select("set_id", "hub").distinct().join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "group", F.coalesce("group", "set_id"))
-    hub_groups = groups.select(F.col("node").alias("hub"), F.col("group").alias("hub_group"))
-    grouped = cut_lineage(grouped.join(hub_groups, "hub", "left").withColumn("hub_group", F.coalesce("hub_group", "hub")))
-    outside = grouped.where(F.col("group") != F.col("hub_group")).select("set_id").distinct()
-    rare = cut_lineage(rare_shingles(sets, threshold).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                       .withColumn("group", F.coalesce("group", "set_id")))
+
+    links, groups = None, None
+    for number, bands in enumerate(ROUNDS):
+        pairs = _beside_hubs(members.where(F.col("band") < bands), groups, number).where(
+            F.least("size", "hub.size") >= threshold * F.greatest("size", "hub.size") - 1e-6
+        ).select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct()
+        found = cut_lineage(similar_sets(pairs, sets, threshold))
+        links = found if links is None else links.unionByName(found)
+        groups = connected_groups(links)
+
+    outside = _beside_hubs(members, groups, 0).select("set_id").distinct()
+    rare = cut_lineage(_with_groups(rare_shingles(sets, threshold), groups))
     rest = rare.join(outside, "set_id", "left_semi").select(
         "shingle", F.col("set_id").alias("a"), F.col("size").alias("a_size"), F.col("left").alias("a_left"),
         F.col("group").alias("a_group")
@@ -246,13 +281,12 @@ def group_near_duplicates(docs: DataFrame, words_each: int = 5, threshold: float
         (F.col("a_group") != F.col("group"))
         & (F.least("left", "a_left") >= threshold / (1 + threshold) * (F.col("size") + F.col("a_size")) - 1e-6))
     rest = rest.select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct()
-    more = cut_lineage(similar_sets(rest, sets, threshold))
-    if not more.isEmpty():
-        groups = connected_groups(links.unionByName(more))
-
-    found = prints.select("doc_id", "n_shingles", "set_id").join(
-        groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    smallest = found.groupBy("group").agg(F.min("doc_id").alias("_smallest"))
-    return found.join(smallest, "group", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("_smallest")).alias("component_id")
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    groups = connected_groups(links.unionByName(similar_sets(rest, sets, threshold)))
+
+    # Components are found among different sets, so copies of one text meet only in the last join.
+    grouped = _with_groups(distinct.select("set_id", "_doc"), groups)
+    smallest = grouped.groupBy("group").agg(F.min("_doc").alias("component_id"))
+    components = grouped.join(smallest, "group").select("set_id", "component_id")
+    found = prints.where("set_id is not null").join(components, "set_id").select("doc_id", "n_shingles", "component_id")
+    alone = prints.where("set_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return found.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
