@@ -124,11 +124,14 @@ def train(docs: DataFrame, labels: DataFrame, training: Column, most_rows: int =
         yield pa.record_batch([pa.array([n], pa.int64()) for n in totals]
                               + [pa.array([found.tobytes()], pa.binary())], names=["others", "toxic", "found"])
 
-    found, totals = np.zeros((2, BUCKETS), np.int64), np.zeros(2, np.int64)
+    found, totals = np.zeros((2, BUCKETS), np.int32), np.zeros(2, np.int64)
     for part in rows.mapInArrow(counts, "others long, toxic long, found binary").toLocalIterator(prefetchPartitions=True):
         found += np.frombuffer(part["found"], np.int32).reshape(2, BUCKETS)
         totals += [part["others"], part["toxic"]]
-    ratio = log_count_ratios(found[1], found[0], totals[1], totals[0])
+    # In slices, so that the steps in between stay small.
+    ratio = np.concatenate([log_count_ratios(ones, zeros, totals[1], totals[0])
+                            for ones, zeros in zip(np.split(found[1], 64), np.split(found[0], 64))])
+    del found
     shared = spark.sparkContext.broadcast(ratio != 0)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
