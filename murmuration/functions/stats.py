@@ -44,6 +44,12 @@ def cumulative_counts(counts: DataFrame, keys: list[str], order_col: str, count_
     )
 
 
+def global_places(rows: DataFrame, order: Column, out: str) -> DataFrame:
+    """Number all rows 0, 1, 2 and so on by ``order``, which must differ between rows, in many tasks."""
+    marked = rows.withColumns({"_all": F.lit(0), "_order": order, "_one": F.lit(1)})
+    return cumulative_counts(marked, ["_all"], "_order", "_one", out).drop("_all", "_order", "_one")
+
+
 def _lerp(lo: Column, hi: Column, t: Column) -> Column:
     """Linear interpolation written as NumPy does it, for identical rounding."""
     d = hi - lo

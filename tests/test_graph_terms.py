@@ -67,6 +67,43 @@ def test_similarity_graph_matches_brute_force(spark):
     assert fast == brute and len(brute) > 100
 
 
+def test_common_terms_are_paired_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "TERM_BLOCK", 4)
+    rows = [(user, term, 0.1 * (1 + user % 3)) for user in range(30) for term in ("all", f"t{user % 7}")]
+    pairs = similarity.cosine_pairs(spark.createDataFrame(rows, "user_id long, term string, weight double")).collect()
+    expected = {(a, b): (1 + a % 3) * (1 + b % 3) * 0.01 * (2 if a % 7 == b % 7 else 1) for a in range(30) for b in range(a + 1, 30)}
+    assert {(r.src, r.dst): pytest.approx(r.cosine) for r in pairs} == expected and len(pairs) == len(expected)
+
+
+@pytest.mark.parametrize("in_one_task", [0, 30, 20_000])
+def test_communities_of_random_graphs_are_connected_and_final(spark, monkeypatch, in_one_task):
+    """No merge of two linked communities raises modularity, and each community hangs together."""
+    import random
+
+    monkeypatch.setattr(similarity, "ONE_TASK_LINKS", in_one_task)
+    rnd = random.Random(in_one_task)
+    edges = {tuple(sorted(rnd.sample(range(40), 2))) for _ in range(90)}
+    found, info = similarity.greedy_communities(spark.createDataFrame(sorted(edges), "src long, dst long"))
+    community = {r.user_id: r.community for r in found.collect()}
+    sizes = [list(community.values()).count(c) for c in range(len(set(community.values())))]
+    assert sizes == sorted(sizes, reverse=True)
+
+    def modularity(label):
+        degree = [sum((label[a] == c) + (label[b] == c) for a, b in edges) for c in set(label.values())]
+        return sum(label[a] == label[b] for a, b in edges) / len(edges) - sum((d / 2 / len(edges)) ** 2 for d in degree)
+
+    assert modularity(community) == pytest.approx(info["modularity"])
+    for a, b in edges:
+        joined = {node: community[a] if c == community[b] else c for node, c in community.items()}
+        assert modularity(joined) <= modularity(community) + 1e-12
+    for c in set(community.values()):
+        inside = {node for node in community if community[node] == c}
+        reached = {min(inside)}
+        while more := {x for a, b in edges for x in (a, b) if {a, b} <= inside and {a, b} & reached} - reached:
+            reached |= more
+        assert reached == inside
+
+
 def test_communities_two_triangles(spark):
     edges = spark.createDataFrame([(0, 1), (1, 2), (0, 2), (3, 4), (4, 5), (3, 5), (2, 3)], "src long, dst long")
     comm, info = similarity.greedy_communities(edges)
