@@ -250,6 +250,24 @@ def activity_summary(per_minute: DataFrame) -> DataFrame:
     )
 
 
+def timer_minutes(grid: DataFrame) -> DataFrame:
+    """Per minute of the hour, how far its posts stand out, from (hour, minute, n) counts.
+
+    ``lift`` is its share of all posts against an even spread; ``hours_above`` counts the
+    hours in which it beats the hour's average.  A timer that runs for long shows in
+    both, a single burst only in the first.  An empty grid gives no rows.
+    """
+    hours = grid.groupBy("hour").agg(F.sum("n").alias("in_hour"))
+    minutes = grid.join(hours, "hour").groupBy("minute").agg(
+        F.sum("n").alias("n"), F.count_if(60 * F.col("n") > F.col("in_hour")).alias("above"))
+    total = hours.agg(F.sum("in_hour").alias("total")).where("total is not null")
+    every = total.select("total", F.explode(F.sequence(F.lit(0), F.lit(59))).alias("minute"))
+    n = F.coalesce("n", F.lit(0))
+    return every.join(minutes, "minute", "left").select(
+        "minute", n.alias("n_posts"), F.when(F.col("total") > 0, 60.0 * n / F.col("total")).alias("lift"),
+        F.coalesce("above", F.lit(0)).cast("int").alias("hours_above"))
+
+
 def schedule_grid(features: DataFrame) -> DataFrame:
     """Posts with text by hour and minute of hour, over observed hours x observed minutes."""
     dated = features.where(F.col("created_ts").isNotNull())

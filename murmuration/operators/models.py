@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmuration.functions.stats import global_places
 from murmuration.operators.terms import vocabulary_rows, with_post_weights
 
 SCALED_FEATURES = ["entropy", "sentiment", "infiltration_ratio", "log_retwc"]
@@ -176,6 +177,29 @@ def feature_importance(accounts: DataFrame, seed: int = FOREST_SEED, extra: list
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
+def _bot_probability() -> Column:
+    """The forest's probability of class 1; one that has only seen class 0 has no such entry."""
+    return F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+
+
+def bot_review_queue(dossier: DataFrame, seed: int = FOREST_SEED) -> DataFrame:
+    """(user_id, bot_score, queue_rank): unreviewed accounts, the most bot-like first.
+
+    A forest learns ``is_bot`` from the reviewed accounts' other columns, nulls as 0.
+    Without both bots and humans among them, scores are null and ids decide the order.
+    """
+    columns = [c for c in dossier.columns if c not in ("user_id", "is_bot")]
+    filled = dossier.select("user_id", F.col("is_bot").cast("double").alias("y"), *(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in columns))
+    data = VectorAssembler(inputCols=columns, outputCol="x").transform(filled)
+    reviewed, open_ = data.where("y is not null"), data.where("y is null")
+    if reviewed.select("y").distinct().count() == 2:
+        scored = _forest(seed).fit(reviewed).transform(open_).select("user_id", _bot_probability().alias("bot_score"))
+    else:
+        scored = open_.select("user_id", F.lit(None).cast("double").alias("bot_score"))
+    placed = global_places(scored, F.struct(-F.coalesce("bot_score", F.lit(0.0)), "user_id"), "place")
+    return placed.select("user_id", "bot_score", (F.col("place") + 1).cast("long").alias("queue_rank"))
+
+
 def bot_classifier_holdout(accounts: DataFrame, seed: int = FOREST_SEED, folds: int = 5) -> DataFrame:
     """Train on accounts with user_id mod 5 != 0, report AUC and accuracy on the rest."""
     data = _forest_input(accounts)
@@ -185,7 +209,7 @@ def bot_classifier_holdout(accounts: DataFrame, seed: int = FOREST_SEED, folds:
     n_train, n_test = train.count(), test.count()
     auc = acc = None
     if n_train > 0 and n_test > 0 and train.select("y").distinct().count() > 0:
-        pred = _forest(seed).fit(train).transform(test).withColumn("score", vector_to_array("probability")[1])
+        pred = _forest(seed).fit(train).transform(test).withColumn("score", _bot_probability())
         if test.select("y").distinct().count() == 2:
             auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y",
                                                 metricName="areaUnderROC").evaluate(pred)

@@ -105,6 +105,19 @@ def content_profile(features: DataFrame, cluster: str = "label") -> DataFrame:
     )
 
 
+def minority_counts(features: DataFrame, cluster: str = "cluster") -> DataFrame:
+    """Posts and posts of cluster 1 per hour, weekend flag, content type and engagement level.
+
+    Posts with a null value are left out of that grouping, undated ones also of the weekend flag.
+    """
+    weekend = F.when(F.col("created_ts").isNotNull(), F.col("is_weekend"))
+    groupings = {"hour": F.col("hour"), "is_weekend": weekend, "content_type": F.col("content_type"), "engagement_level": F.col("engagement_level")}
+    values = F.explode(F.array(*(F.struct(F.lit(name).alias("grouping"), value.cast("string").alias("group_value")) for name, value in groupings.items())))
+    counts = features.select(values.alias("g"), cluster).where("g.group_value is not null").groupBy("g.grouping", "g.group_value").agg(
+        F.count("*").alias("n_posts"), F.count_if(F.col(cluster) == 1).alias("minority_posts"))
+    return counts.withColumn("minority_share", F.col("minority_posts") / F.col("n_posts"))
+
+
 def hashtag_profile(features: DataFrame) -> DataFrame:
     means = features.groupBy("content_type").agg(F.avg("hashtag_count").alias("m"))
     med = _long_medians(features, "content_type", ["hashtag_count"])

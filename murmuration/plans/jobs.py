@@ -19,6 +19,7 @@ from murmuration.operators import distributions as dist
 from murmuration.operators import graph, models, terms
 from murmuration.operators import profiles as prof
 from murmuration.operators import similarity as sim
+from murmuration.operators import stability
 from murmuration.plans import features as feats
 from murmuration.plans.store import materialize
 from murmuration.sources import export
@@ -63,8 +64,16 @@ def fetch_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_posts(spark: SparkSession, base: str) -> DataFrame:
-    _, bad = P.split_quarantine(current_posts(spark, base))
-    return bad
+    """Unusable posts with the reason; the usable ones are stored as ``clean_posts`` beside them."""
+    clean_posts(spark, base)
+    return materialize(spark, "quarantined_posts", [T.table_path(base, "tweets_raw")],
+                       lambda: P.split_quarantine(current_posts(spark, base))[1])
+
+
+def clean_posts(spark: SparkSession, base: str) -> DataFrame:
+    """The stored current posts that pass every quarantine check."""
+    return materialize(spark, "clean_posts", [T.table_path(base, "tweets_raw")],
+                       lambda: P.split_quarantine(current_posts(spark, base))[0])
 
 
 def post_feature_table(spark: SparkSession, base: str) -> DataFrame:
@@ -217,6 +226,10 @@ def activity_summary(spark: SparkSession, base: str) -> DataFrame:
     return dist.activity_summary(dist.posts_per_minute(feature_table(spark, base)))
 
 
+def timer_minutes(spark: SparkSession, base: str) -> DataFrame:
+    return dist.timer_minutes(dist.schedule_grid(feature_table(spark, base)))
+
+
 def schedule_grid(spark: SparkSession, base: str) -> DataFrame:
     return dist.schedule_grid(feature_table(spark, base))
 
@@ -307,7 +320,13 @@ def assemble_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def post_clusters(spark: SparkSession, base: str) -> DataFrame:
-    return models.post_clusters(assembled_table(spark, base))
+    """The stored two-way split of posts."""
+    return materialize(spark, "post_clusters", _post_inputs(base), lambda: models.post_clusters(assembled_table(spark, base)))
+
+
+def weekly_cluster_stability(spark: SparkSession, base: str) -> DataFrame:
+    return stability.weekly_cluster_stability(
+        assembled_table(spark, base), post_clusters(spark, base), feature_table(spark, base))
 
 
 def pca_projection(spark: SparkSession, base: str) -> DataFrame:
@@ -347,6 +366,24 @@ def bot_classifier_holdout(spark: SparkSession, base: str) -> DataFrame:
     return models.bot_classifier_holdout(account_table(spark, base))
 
 
+def account_dossier(spark: SparkSession, base: str) -> DataFrame:
+    """The stored table of all evidence on every account."""
+    def build():
+        edges = graph_table(spark, base)
+        degrees = graph.node_degrees(edges)
+        nodes = degrees.select("node", "follow_ratio", "centrality").join(graph.clustering_coefficient(edges, degrees), "node")
+        return acct.account_dossier(account_table(spark, base), feature_table(spark, base), post_clusters(spark, base),
+                                    edges.select("src", "dst"), nodes, T.accounts(spark, base))
+
+    return materialize(spark, "account_dossier", [*_post_inputs(base), T.table_path(base, "follow_edges")], build)
+
+
+def bot_review_queue(spark: SparkSession, base: str) -> DataFrame:
+    """The stored queue of unreviewed accounts, the most bot-like first."""
+    return materialize(spark, "bot_review_queue", [*_post_inputs(base), T.table_path(base, "follow_edges")],
+                       lambda: models.bot_review_queue(account_dossier(spark, base)))
+
+
 def bot_posts(spark: SparkSession, base: str) -> DataFrame:
     return acct.bot_posts(current_posts(spark, base), T.accounts(spark, base))
 
@@ -458,11 +495,15 @@ def account_lifetime_activity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_export_files(spark: SparkSession, base: str) -> DataFrame:
-    return export.parse_export_files(T.export_lines(spark, base))
+    """The stored posts of all export files."""
+    return materialize(spark, "export_posts", [T.table_path(base, "export_lines")],
+                       lambda: export.parse_export_files(T.export_lines(spark, base)))
 
 
 def export_load_report(spark: SparkSession, base: str) -> DataFrame:
-    return export.export_load_report(T.export_lines(spark, base))
+    """Checks of every export file, stored beside the parsed posts."""
+    return materialize(spark, "export_load_report", [T.table_path(base, "export_lines")],
+                       lambda: export.export_load_report(T.export_lines(spark, base)))
 
 
 def cleaning_preview(spark: SparkSession, base: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Whole analysis jobs that write their result tables.
 
-Each report builds the tables of one analysis, writes every table as its own
-Parquet folder under an output directory (replacing an earlier run of the same
-name) and returns a small DataFrame read back from what was written.  The
+Each report builds the tables of one analysis, writes every table to its own
+folder under an output directory and returns a small DataFrame read back from what
+was written.  A finished table replaces that of an earlier run for all who read it
+with ``read_newest``; a run that stops halfway leaves the earlier one readable.  The
 default output directory is ``reports/<job>`` in the shared checkpoint folder;
 callers that publish elsewhere pass ``out``.
 """
@@ -20,6 +21,8 @@ from murmuration.operators import graph, models, terms
 from murmuration.operators import profiles as prof
 from murmuration.operators import similarity as sim
 from murmuration.plans import jobs
+from murmuration.plans.store import read_newest
+from murmuration.plans.store import write_version as write_table
 from murmuration.session import cut_lineage, shared_dir
 from murmuration.sources import tables as T
 
@@ -33,12 +36,6 @@ def default_out(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/reports/{job}"
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path``, replacing what was there, and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def round_floats(df: DataFrame, places: int) -> DataFrame:
     """Round every floating-point column half to even."""
     return df.select(*[
@@ -103,6 +100,20 @@ def post_clustering_report(spark: SparkSession, base: str, out: str | None = Non
     return first.unionByName(summary)
 
 
+def fitted_cluster_profiles(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Where the posts of the fitted minority cluster gather, by hour, weekend, content type and engagement level.
+
+    Returns the counts of all four groupings; the full profile of each is written as a table.
+    """
+    out = out or default_out(spark, "fitted_clusters")
+    labelled = jobs.feature_table(spark, base).join(jobs.post_clusters(spark, base).select("tweet_id", "cluster"), "tweet_id")
+    profiles = {"hourly_profile": prof.hourly_profile, "weekend_profile": prof.weekend_profile,
+                "content_profile": prof.content_profile, "engagement_profile": prof.engagement_profile}
+    for name, profile in profiles.items():
+        write_table(profile(labelled, "cluster").withColumnRenamed("flagged_share", "minority_share"), f"{out}/{name}")
+    return prof.minority_counts(labelled)
+
+
 def account_forensics_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Per-account features and forest importances written as tables; returns the account rows."""
     out = out or default_out(spark, "account_forensics")
@@ -131,8 +142,8 @@ def coordination_report(spark: SparkSession, base: str, out: str | None = None)
     """Account documents, similarity graph, communities and farm split written as tables.
 
     Returns one row per account with a similarity edge: its degree in the
-    similarity graph, its community and its role.  A run that hit the merge
-    round cap is logged and recorded in the ``community_run`` table.
+    similarity graph, its community and its role.  The ``community_run`` table
+    records the merge rounds and the modularity reached.
     """
     out = out or default_out(spark, "coordination")
     f = jobs.feature_table(spark, base)
@@ -177,6 +188,6 @@ def report_export(spark: SparkSession, base: str, out: str | None = None) -> Dat
             df = round_floats(df, places)
         df = cut_lineage(df)
         written = df.count()
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        rows.append((name, written, spark.read.parquet(f"{out}/{name}").count()))
+        write_table(df, f"{out}/{name}")
+        rows.append((name, written, read_newest(spark, f"{out}/{name}").count()))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint")

@@ -4,15 +4,18 @@ Jobs share their expensive intermediates (current posts, the post feature
 table) by writing them once as Parquet into the shared checkpoint folder and
 reading them back.  This cuts lineage, lets a lost executor recompute from the
 written files instead of from raw input, and lets several analyses read one
-stored table.  A table's folder name carries a fingerprint of its inputs, so
-changed inputs give a new folder.
+stored table.  A table's folder name carries a fingerprint of its inputs and of this
+package's code, so a change of either gives a new folder.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import cache
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,9 +39,22 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, q))
 
 
+@cache
+def code_fingerprint() -> str:
+    """Hash of this package's source files."""
+    def sources(folder) -> Iterator[bytes]:
+        for entry in sorted(folder.iterdir(), key=lambda e: e.name):
+            if entry.is_dir() and entry.name != "llm":
+                yield from sources(entry)
+            elif entry.name.endswith(".py"):
+                yield entry.name.encode() + entry.read_bytes()
+
+    return hashlib.sha1(b"".join(sources(files("murmuration")))).hexdigest()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of the paths with their sizes and modification times."""
-    h = hashlib.sha1()
+    """Hash of the code and of the paths with their sizes and modification times."""
+    h = hashlib.sha1(code_fingerprint().encode())
     for path in sorted(paths):
         fs, p = _fs(spark, path)
         h.update(path.encode())
@@ -67,7 +83,21 @@ def materialize(spark: SparkSession, name: str, inputs: list[str],
     return spark.read.parquet(target)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the stored table."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and return the stored rows.
+
+    Each version is a folder of its own.  Readers see the newest finished one, so a run
+    that stops halfway leaves the one before it in place.
+    """
+    target = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def read_newest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of the table at ``path``."""
+    fs, pattern = _fs(spark, f"{path}/*/_SUCCESS")
+    finished = sorted(status.getPath().getParent().toString() for status in fs.globStatus(pattern) or [])
+    if not finished:
+        raise FileNotFoundError(f"no finished table at {path}")
+    return spark.read.parquet(finished[-1])

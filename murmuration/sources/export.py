@@ -13,7 +13,12 @@ grouped aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.functions.text import clean_text
@@ -58,13 +63,12 @@ def _count_value(c: Column) -> Column:
     return F.when(c.rlike(_INTEGER), c.try_cast("long"))
 
 
-def parse_export_files(lines: DataFrame) -> DataFrame:
-    """Typed post rows of every data line with at most six fields."""
-    f = _with_fields(lines)
-    data = f.where((F.col("line_no") > 1) & (F.col("_line") != "") & (F.col("_n") <= len(EXPORT_FIELDS)))
+def _typed(lines: DataFrame, *keys: str) -> DataFrame:
+    """Typed post rows, with ``keys``, of the lines below the header that are not blank and have at most six fields."""
+    data = _with_fields(lines).where((F.col("_line") != "") & (F.col("_n") <= len(EXPORT_FIELDS)))
     vals = {name: _field(i) for i, name in enumerate(EXPORT_FIELDS)}
     return data.select(
-        "file_id", "line_no",
+        *keys,
         F.when(vals["created"] != "", vals["created"]).alias("created"),
         F.when(vals["text"] != "", vals["text"]).alias("text"),
         _count_value(vals["retwc"]).alias("retwc"),
@@ -74,6 +78,40 @@ def parse_export_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_export_files(lines: DataFrame) -> DataFrame:
+    """Typed post rows of every data line with at most six fields."""
+    return _typed(lines.where(F.col("line_no") > 1), "file_id", "line_no")
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of every file; large files come in parts, and only the part at offset 0 has it."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        name, start = batch.column("name"), batch.column("start").to_numpy()
+        new = np.ones(batch.num_rows, bool)
+        new[1:] = pc.not_equal(name[1:], name[:-1]).to_numpy(zero_copy_only=False) | (start[1:] != start[:-1])
+        new[0] = (name[0].as_py(), start[0]) != last
+        last = name[-1].as_py(), start[-1]
+        yield batch.select(["name", "line"]).filter(pa.array(~(new & (start == 0))))
+
+
+def import_csv_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed posts with cleaned text of all CSV export files in ``folder``, named ``<file_id>.csv``.
+
+    Only a line feed ends a line, also inside quotes; a carriage return before it is
+    dropped, others belong to the text.  Equal rows are all kept.  A folder that
+    doesn't exist raises an error with its name.  Large files are read in parts.
+    """
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_name").alias("name"), F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("line"))
+    rows = lines.mapInArrow(_without_headers, "name string, line string").withColumn(
+        "file_id", F.regexp_extract("name", r"^(\d+)\.", 1).try_cast("long"))
+    return _typed(rows, "file_id").select(
+        "file_id", "created", "text", clean_text("text").alias("cleaned_text"), "retwc", "hashtag", "followers", "friends")
+
+
 def export_load_report(lines: DataFrame) -> DataFrame:
     """Per file: lines read, header check, rows kept, lines dropped, short rows, blanks, bad counts."""
     f = _with_fields(lines)
