@@ -1,6 +1,8 @@
 import csv
 import io
 
+import pytest
+
 from murmuration.sources import export
 
 
@@ -77,3 +79,35 @@ def test_empty_fields_keep_their_places(spark):
     assert set(found) == {2, 5}
     assert (found[2]["created"], found[2]["text"], found[2]["retwc"], found[2]["friends"]) == (None, "b'first'", 1, 3)
     assert found[5]["text"] == '"' * 5000
+
+
+def test_import_by_path_keeps_carriage_returns_inside_lines(spark, tmp_path):
+    # Made-up files; the second ends its lines with a carriage return, and its first line is blank.
+    one = f'{export.EXPORT_HEADER}\n2026-03-02 10:00:00,"b\'RT @ann: a\rb, ""c""\'",1,None,2,3\nx,y,1,t,2,3\nx,y,1,t,2,3\n\na,b,c,d,e,f,g\nshort\n'
+    two = f"\r\n{export.EXPORT_HEADER}\r\n,,n/a,,,\r\n"
+    (tmp_path / "7.csv").write_bytes(one.encode())
+    (tmp_path / "12.csv").write_bytes(two.encode())
+    found = [tuple(r) for r in export.import_csv_posts(spark, str(tmp_path)).collect()]
+    assert sorted(found, key=repr) == sorted([
+        (7, "2026-03-02 10:00:00", "b'RT @ann: a\rb, \"c\"'", ' a\rb, "c"', 1, None, 2, 3),
+        (7, "x", "y", "y", 1, "t", 2, 3), (7, "x", "y", "y", 1, "t", 2, 3), (7, "short", None, "", None, None, None, None),
+        (12, "created", "text", "text", None, "hashtag", None, None), (12, None, None, "", None, None, None, None)], key=repr)
+
+
+def test_import_drops_one_header_from_files_read_in_parts(spark, tmp_path):
+    lines = [export.EXPORT_HEADER] * 3 + [f"x,text {i},1,t,2,3" for i in range(3000)]
+    for name in (1, 2):
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = export.import_csv_posts(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() > 5
+        assert {r.file_id: r["count"] for r in found.groupBy("file_id").count().collect()} == {1: 3002, 2: 3002}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_import_of_a_missing_folder_names_it(spark, tmp_path):
+    with pytest.raises(Exception, match="no-such-folder"):
+        export.import_csv_posts(spark, str(tmp_path / "no-such-folder"))
