@@ -21,10 +21,10 @@ from murmuration.operators import profiles as prof
 from murmuration.operators import similarity as sim
 from murmuration.operators import stability
 from murmuration.plans import features as feats
-from murmuration.plans.store import materialize
+from murmuration.plans.store import materialize, write_version
 from murmuration.sources import export
 from murmuration.sources import posts as P
-from murmuration.session import ensure_utc, scratch_path
+from murmuration.session import scratch_path, shared_dir
 from murmuration.sources import tables as T
 from murmuration.streaming import incremental as incr
 from murmuration.streaming import posts as stream
@@ -517,28 +517,28 @@ def _raw_stream(spark: SparkSession, base: str) -> DataFrame:
     return T.read_stream(spark, base, "tweets_raw")
 
 
-def _run_stream(spark: SparkSession, base: str, with_accounts: bool) -> str:
+def _streamed_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Current posts after the stream has taken in every raw row there is."""
     root = scratch_path(spark, "post-stream")
-    accounts = T.accounts(spark, base) if with_accounts else None
-    query = stream.start_post_stream(_raw_stream(spark, base), f"{root}/table", f"{root}/checkpoint", accounts)
-    query.awaitTermination()
-    return f"{root}/table"
+    stream.start_post_stream(_raw_stream(spark, base), f"{root}/posts", f"{root}/checkpoint").awaitTermination()
+    return stream.current_posts(spark, f"{root}/posts")
 
 
 def post_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
-    return stream.current_posts(spark, _run_stream(spark, base, False))
+    return _streamed_posts(spark, base)
 
 
 def posts_per_minute_stream(spark: SparkSession, base: str) -> DataFrame:
-    return stream.minute_counts(spark, _run_stream(spark, base, False))
+    """The table of minute counts, stored anew after the stream's arrivals."""
+    return write_version(stream.minute_counts(_streamed_posts(spark, base)), f"{shared_dir(spark)}/tables/minute_counts")
 
 
 def campaign_windows_stream(spark: SparkSession, base: str) -> DataFrame:
-    return stream.campaign_windows(spark, _run_stream(spark, base, True))
+    return stream.campaign_windows(_streamed_posts(spark, base), T.accounts(spark, base))
 
 
 def campaign_windows(spark: SparkSession, base: str) -> DataFrame:
-    return stream.campaign_windows_batch(current_posts(spark, base), T.accounts(spark, base))
+    return stream.campaign_windows(current_posts(spark, base), T.accounts(spark, base))
 
 
 INCREMENT_DAYS = 7
@@ -547,15 +547,13 @@ INCREMENT_DAYS = 7
 def feature_table_incremental(spark: SparkSession, base: str) -> DataFrame:
     """Replay the raw table as weekly arrivals into an incrementally kept feature table."""
     raw = T.tweets_raw(spark, base)
-    bounds = raw.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).head()
+    upto, last = raw.agg(F.min("fetched_at"), F.max("fetched_at")).first()
     root = scratch_path(spark, "features-incremental")
-    if bounds["lo"] is not None:
-        lexicon, accounts = T.lexicon(spark, base), T.accounts(spark, base)
-        upto, run = bounds["lo"], 0
-        while True:
-            upto = min(upto + timedelta(days=INCREMENT_DAYS), bounds["hi"])
-            incr.run_increment(spark, raw, lexicon, accounts, f"{root}/posts", f"{root}/features", run, upto)
-            run += 1
-            if upto >= bounds["hi"]:
-                break
-    return incr.stored_features(spark, f"{root}/features").select("tweet_id", "fetched_at")
+    if last is None:
+        return feature_table(spark, base).select("tweet_id", "fetched_at")
+    finished = False
+    while not finished:
+        upto = min(upto + timedelta(days=INCREMENT_DAYS), last)
+        incr.run_increment(spark, raw, T.lexicon(spark, base), T.accounts(spark, base), root, upto)
+        finished = upto == last
+    return incr.stored_features(spark, root).select("tweet_id", "fetched_at")

@@ -1,62 +1,46 @@
 """Incremental maintenance of the post feature table.
 
-Each run reads only raw rows fetched after the previous run's high-water mark,
-merges them into the keyed current-posts table, recomputes features for just
-the posts whose current row changed, and upserts those feature rows by
-``tweet_id``.  The high-water mark is recorded in the feature table's commit,
-after the rows it covers are written; a run that stopped midway is simply run
-again (its batch id was never committed).
+Each run reads only raw rows fetched after the last finished run's high-water mark.
+It appends them to the table of arrived posts, computes features for just the posts
+that had new rows, and appends these with the run's mark.  A post's current features
+are those of the newest run.  The mark itself is recorded last, so a run that stopped
+midway is simply run again, and what it had written already does no harm.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.plans.features import post_features
-from murmuration.sources.posts import fetch_order
-from murmuration.streaming import keyed_table as kt
-from murmuration.streaming.posts import normalise, pick_current
-
-
-def _pick_features(rows: DataFrame) -> DataFrame:
-    cols = [c for c in rows.columns if c != "tweet_id"]
-    best = rows.groupBy("tweet_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), fetch_order("fetched_at", "_raw_retwc")).alias("p"))
-    return best.select("tweet_id", *[F.col(f"p.{c}").alias(c) for c in cols])
-
-
-def high_water_mark(spark: SparkSession, feature_root: str):
-    return kt.last_commit(spark, feature_root).get("extra", {}).get("high_water_mark")
-
-
-def run_increment(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, accounts: DataFrame,
-                  posts_root: str, feature_root: str, run_id: int, upto) -> bool:
-    """Apply raw rows with last mark < fetched_at <= ``upto`` as run ``run_id``.
-
-    Returns False when the run was already committed (nothing to do).
-    """
-    if kt.is_committed(spark, feature_root, run_id):
-        return False
-    mark = high_water_mark(spark, feature_root)
-    # Stored as microseconds since 1970, which mean the same in every time zone.
-    upto_micros = spark.range(1).select(F.unix_micros(F.lit(upto).cast("timestamp"))).first()[0]
-    new = raw.where(F.col("fetched_at") <= F.lit(upto).cast("timestamp"))
-    if mark is not None:
-        new = new.where(F.col("fetched_at") > F.timestamp_micros(F.lit(mark)))
-    updates = pick_current(normalise(new))
-    result = kt.merge_into(spark, posts_root, updates, run_id, "tweet_id", pick_current)
-    if result is None:
-        after = kt.read_current(spark, posts_root).join(updates.select("tweet_id"), "tweet_id", "left_semi")
-    else:
-        after = result[1]
-    # The raw repost count (negative kept) orders competing versions, as for posts.
-    raw_retwc = after.select("tweet_id", F.col("retwc").alias("_raw_retwc"))
-    feats = post_features(after, lexicon, accounts).join(raw_retwc, "tweet_id")
-    kt.merge_into(spark, feature_root, feats, run_id, "tweet_id", _pick_features,
-                  derive=lambda b, a, prev: {"high_water_mark": upto_micros})
-    return True
-
-
-def stored_features(spark: SparkSession, feature_root: str) -> DataFrame:
-    return kt.read_current(spark, feature_root).drop("_raw_retwc")
+from murmuration.plans.store import path_exists
+from murmuration.streaming.posts import append_posts, current_posts
+
+
+def high_water_mark(spark: SparkSession, root: str) -> int | None:
+    """Fetch time, in microseconds since 1970, up to which runs have finished."""
+    marks = f"{root}/marks"
+    return spark.read.parquet(marks).agg(F.max("mark")).first()[0] if path_exists(spark, f"{marks}/_SUCCESS") else None
+
+
+def run_increment(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, accounts: DataFrame, root: str, upto: datetime) -> None:
+    """Bring the feature table at ``root`` up to the raw rows fetched until ``upto``."""
+    fetched, last = F.unix_micros("fetched_at"), high_water_mark(spark, root)
+    limit = spark.range(1).select(F.unix_micros(F.lit(upto).cast("timestamp"))).first()[0]
+    new = raw.where(fetched <= limit)
+    if last is not None:
+        new = new.where(fetched > last)
+    append_posts(new, f"{root}/posts")
+    touched = current_posts(spark, f"{root}/posts").join(new.select("tweet_id").distinct(), "tweet_id", "left_semi")
+    post_features(touched, lexicon, accounts).withColumn("_run", F.lit(limit)).write.mode("append").parquet(f"{root}/features")
+    spark.range(1).select(F.lit(limit).alias("mark")).write.mode("append").parquet(f"{root}/marks")
+
+
+def stored_features(spark: SparkSession, root: str) -> DataFrame:
+    """The current feature row of every post."""
+    rows = spark.read.parquet(f"{root}/features")
+    columns = [c for c in rows.columns if c not in ("tweet_id", "_run")]
+    newest = rows.groupBy("tweet_id").agg(F.max_by(F.struct(*columns), "_run").alias("row"))
+    return newest.select("tweet_id", "row.*")

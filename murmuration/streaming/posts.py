@@ -1,33 +1,28 @@
 """Streaming jobs over raw post fetches.
 
 Raw fetches arrive in any order and split, with refetches and days-late rows.
-Each micro-batch is merged into a keyed current-posts table (one row per
-``tweet_id``, the same winner as ``latest_posts``); tables derived from current
-posts (posts per minute, hourly campaign windows) are updated from the
-before/after rows of the keys the batch touched, so nothing is dropped for
-lateness and a post is counted once however often it is fetched.  The stream's
-checkpoint and the merge commits make restarts and replays safe.
+Each micro-batch appends its newest row per post to a plain Parquet table, and the
+current posts are the newest rows of that table, chosen as ``latest_posts`` does.
+So a replayed batch changes nothing, a late row still counts, and a post counts once
+however often it is fetched.  Posts per minute and hourly windows are counted from
+the current posts.  ``compact`` keeps the table small over time.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmuration.functions.features import parse_created
 from murmuration.operators.graph import label_group
+from murmuration.plans.store import path_exists
 from murmuration.sources.posts import POST_COLUMNS, newest_version
-from murmuration.streaming import keyed_table as kt
 
 POSTS_SCHEMA = (
     "tweet_id bigint, user_id bigint, created string, text string, retwc bigint, hashtag string, "
     "followers bigint, friends bigint, fetched_at timestamp"
 )
-MINUTE_SCHEMA = "minute_ts timestamp, n_posts bigint"
-WINDOW_SCHEMA = "window_start timestamp, grp string, n_posts bigint, n_authors bigint"
 
 
 def pick_current(rows: DataFrame) -> DataFrame:
@@ -44,97 +39,38 @@ def normalise(raw: DataFrame) -> DataFrame:
     )
 
 
-def _versioned(spark: SparkSession, root: str, name: str, prev_extra: dict, delta: DataFrame,
-               keys: list[str], finish) -> str:
-    """Add ``delta`` counts to the previous version of a derived table; return the new folder."""
-    prev = prev_extra.get(name)
-    base = spark.read.parquet(f"{root}/{prev}") if prev else spark.createDataFrame([], delta.schema)
-    folder = f"{name}-{uuid.uuid4().hex[:12]}"
-    merged = base.unionByName(delta).groupBy(*keys).agg(*finish)
-    merged.write.mode("errorifexists").parquet(f"{root}/{folder}")
-    return folder
-
-
-def minute_deltas(before: DataFrame, after: DataFrame) -> DataFrame:
-    """+1 for each touched post's new minute, -1 for its previous minute."""
-    def minute(df, sign):
-        return df.select(F.date_trunc("minute", parse_created(F.col("created"))).alias("minute_ts"),
-                         F.lit(sign).cast("long").alias("n_posts")).where(F.col("minute_ts").isNotNull())
-    return minute(before, -1).unionByName(minute(after, 1))
-
-
-def window_deltas(before: DataFrame, after: DataFrame, accounts: DataFrame) -> DataFrame:
-    """+1/-1 per (hour window, label group, author) for each touched post."""
-    labels = accounts.select("user_id", "is_bot")
-
-    def rows(df, sign):
-        return df.join(labels, "user_id", "left").select(
-            F.date_trunc("hour", parse_created(F.col("created"))).alias("window_start"),
-            label_group(F.col("is_bot")).alias("grp"), "user_id", F.lit(sign).cast("long").alias("n"),
-        ).where(F.col("window_start").isNotNull())
-    return rows(before, -1).unionByName(rows(after, 1))
-
-
-class PostStreamSink:
-    """foreachBatch sink: merge into current posts and keep derived tables in step."""
-
-    def __init__(self, root: str, accounts: DataFrame | None = None, buckets: int = kt.DEFAULT_BUCKETS):
-        self.root = root.rstrip("/")
-        self.accounts = accounts
-        self.buckets = buckets
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = pick_current(normalise(batch))
-
-        def derive(before: DataFrame, after: DataFrame, prev_extra: dict) -> dict:
-            extra = {}
-            extra["minutes"] = _versioned(
-                spark, self.root, "minutes", prev_extra, minute_deltas(before, after), ["minute_ts"],
-                [F.sum("n_posts").alias("n_posts")])
-            if self.accounts is not None:
-                extra["windows"] = _versioned(
-                    spark, self.root, "windows", prev_extra, window_deltas(before, after, self.accounts),
-                    ["window_start", "grp", "user_id"], [F.sum("n").alias("n")])
-            return extra
-
-        kt.merge_into(spark, self.root, updates, int(batch_id), "tweet_id", pick_current, self.buckets, derive)
+def append_posts(batch: DataFrame, root: str) -> None:
+    """Add the newest row of each post in ``batch`` to the table at ``root``."""
+    pick_current(normalise(batch)).write.mode("append").parquet(root)
 
 
-def start_post_stream(raw_stream: DataFrame, root: str, checkpoint: str,
-                      accounts: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
+def start_post_stream(raw_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps ``root`` current; ``checkpoint`` makes it restartable."""
-    writer = raw_stream.writeStream.foreachBatch(PostStreamSink(root, accounts)).option(
-        "checkpointLocation", checkpoint)
+    writer = raw_stream.writeStream.foreachBatch(lambda batch, _: append_posts(batch, root)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_posts(spark: SparkSession, root: str) -> DataFrame:
-    """The upserted current-posts table."""
-    return kt.read_current(spark, root, POSTS_SCHEMA).select(*POST_COLUMNS)
+    """The newest row of every post that has arrived."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], POSTS_SCHEMA)
+    return pick_current(spark.read.schema(POSTS_SCHEMA).parquet(root))
 
 
-def minute_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Posts per clock minute, as maintained by the stream."""
-    folder = kt.last_commit(spark, root).get("extra", {}).get("minutes")
-    if not folder:
-        return spark.createDataFrame([], MINUTE_SCHEMA)
-    return spark.read.parquet(f"{root}/{folder}").where(F.col("n_posts") > 0)
+def compact(spark: SparkSession, root: str, target: str) -> None:
+    """Write the current posts of ``root`` to a new table, from which a stream can go on."""
+    current_posts(spark, root).write.parquet(target)
 
 
-def campaign_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly posts and distinct authors per label group, as maintained by the stream."""
-    folder = kt.last_commit(spark, root).get("extra", {}).get("windows")
-    if not folder:
-        return spark.createDataFrame([], WINDOW_SCHEMA)
-    per_author = spark.read.parquet(f"{root}/{folder}").where(F.col("n") > 0)
-    return per_author.groupBy("window_start", "grp").agg(
-        F.sum("n").cast("long").alias("n_posts"), F.count(F.lit(1)).cast("long").alias("n_authors"))
+def minute_counts(posts: DataFrame) -> DataFrame:
+    """Posts per clock minute; undated posts are left out."""
+    minute = F.date_trunc("minute", parse_created(F.col("created"))).alias("minute_ts")
+    return posts.select(minute).where("minute_ts is not null").groupBy("minute_ts").agg(F.count("*").alias("n_posts"))
 
 
-def campaign_windows_batch(posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The same hourly windows computed in one batch over current posts."""
+def campaign_windows(posts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Hourly posts and distinct authors by the authors' reviewed label; undated posts are left out."""
     labels = accounts.select("user_id", "is_bot")
     rows = posts.join(labels, "user_id", "left").select(
         F.date_trunc("hour", parse_created(F.col("created"))).alias("window_start"),
