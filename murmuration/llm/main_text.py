@@ -1,9 +1,11 @@
 """Main text of web pages from flat text blocks.
 
 A page is read once as a row of text blocks.  Each block is described by its own
-and its neighbours' numbers of words and shares of linked words, and by the part of
-the page that its tags say it is in.  A small decision tree, trained on the labelled
-blocks below, then keeps the article and drops the rest.
+and its neighbours' numbers of words and shares of linked words.  A small decision
+tree, trained on the labelled blocks below, tells text from menus, lists of links and
+footers by these.  Two kinds of element are taken at their word: what an article
+element holds is text down to its shortest line, and what a menu, form or sidebar holds
+is not; so the tree decides where a page doesn't mark its article.
 """
 
 from __future__ import annotations
@@ -45,19 +47,21 @@ HEADER_NAMES = re.compile(r"\b(?:page-?header|site-?header|header)\b")
 ARTICLE_NAMES = re.compile(r"\b(?:articlebody|article|entry-content|post-content|story-body|role=\W*main)\b")
 IN_OTHER, IN_ASIDE, IN_PAGE, IN_ARTICLE = -2, -1, 0, 1  # in IN_OTHER no article can begin
 
-# Labelled pages, each a row of blocks: words, share of linked words, part of the page, main text or not.
+# Labelled pages, each a row of blocks: words, share of linked words, main text or not.
 LABELLED_PAGES = [
-    [(1, 1, -1, 0), (2, 1, -1, 0), (7, 0, -1, 0), (9, 0, 1, 1), (64, 0, 1, 1), (2, 0, 1, 1), (48, .1, 1, 1), (12, 0, -1, 0)],
-    [(3, 1, -1, 0), (31, 0, -1, 0), (5, 0, 1, 1), (1, 0, 1, 1), (18, 0, 1, 1), (1, 0, 1, 1), (22, .3, -1, 0), (4, 1, -1, 0)],
-    [(6, 0, 1, 1), (120, .05, 1, 1), (1, 1, 1, 1), (75, 0, 1, 1), (40, 0, -1, 0), (55, 0, -1, 0), (3, 1, -1, 0)],
-    [(2, 1, 0, 0), (2, 1, 0, 0), (8, 0, 0, 1), (52, 0, 0, 1), (61, .04, 0, 1), (7, 0, 0, 1), (44, 0, 0, 1), (6, .8, 0, 0)],
-    [(1, 1, 0, 0), (3, 1, 0, 0), (4, .9, 0, 0), (35, .03, 0, 1), (28, 0, 0, 1), (90, .1, 0, 1), (4, .7, 0, 0), (2, 1, 0, 0)],
-    [(5, 1, 0, 0), (3, 0, 0, 0), (4, 1, 0, 0), (2, 1, 0, 0), (4, 0, 0, 0), (3, 1, 0, 0), (5, 1, 0, 0)],
-    [(14, .9, 0, 0), (20, .85, 0, 0), (11, 0, 0, 1), (33, 0, 0, 1), (12, 0, 0, 1), (25, 0, 0, 1), (16, .95, 0, 0)],
-    [(80, 0, -1, 0), (45, .2, -1, 0), (10, 0, 0, 1), (66, 0, 0, 1), (9, 0, 0, 1), (38, 0, 0, 1), (70, 0, -1, 0)],
-    [(4, .5, 1, 1), (30, .4, 1, 1), (2, 1, 1, 1), (15, 0, 1, 1), (3, 1, 1, 1), (110, .2, 1, 1), (5, 1, 1, 1), (6, 1, -1, 0)],
-    [(140, 0, 0, 1), (3, 1, 0, 0), (115, 0, 0, 1), (150, .02, 0, 1), (8, .9, 0, 0), (2, 1, 0, 0)],
-    [(12, 0, 0, 1)], [(200, 0, 0, 1)], [(3, 1, 0, 0)], [(4, 0, 1, 1)], [(30, 0, -1, 0)],
+    [(2, 1, 0), (2, 1, 0), (1, 1, 0), (8, 0, 1), (52, 0, 1), (61, .04, 1), (7, 0, 1), (44, 0, 1), (6, .8, 0), (1, 1, 0)],
+    [(1, 1, 0), (3, 1, 0), (4, .9, 0), (35, .03, 1), (28, 0, 1), (90, .1, 1), (4, .7, 0), (2, 1, 0), (5, 0, 0)],
+    [(5, 1, 0), (3, 0, 0), (4, 1, 0), (2, 1, 0), (4, 0, 0), (3, 1, 0), (5, 1, 0)],
+    [(14, .9, 0), (20, .85, 0), (11, 0, 1), (33, 0, 1), (12, 0, 1), (25, 0, 1), (16, .95, 0), (12, 1, 0)],
+    [(140, 0, 1), (6, 1, 1), (115, 0, 1), (150, .02, 1), (8, .9, 0), (2, 1, 0)],
+    [(1, 1, 0), (1, 1, 0), (4, 0, 1), (38, 0, 1), (5, 1, 1), (3, 0, 1), (1, 1, 0), (1, 1, 0), (4, 0, 0)],
+    [(2, 1, 0), (3, 1, 0), (10, 0, 1), (24, 0, 1), (3, 0, 1), (19, .1, 1), (2, 0, 1), (2, 1, 0), (3, 1, 0), (6, .3, 0)],
+    [(5, 0, 1), (3, 0, 1), (16, 0, 1), (2, 0, 1), (27, 0, 1)],
+    [(1, 1, 0), (9, 0, 1), (6, 0, 1), (4, 0, 1), (7, 0, 1), (1, 1, 0)],
+    [(2, 1, 0), (1, 1, 0), (3, 1, 0), (70, 0, 1), (85, 0, 1), (2, 1, 0), (2, 1, 0), (2, 1, 0)],
+    [(3, 1, 0), (2, 1, 0), (14, 0, 1), (90, 0, 1), (13, 0, 1), (2, 1, 0), (2, 1, 0)],
+    [(3, 1, 0), (1, 1, 0), (60, 0, 1), (7, 1, 1), (55, 0, 1), (3, 1, 0), (3, 1, 0)],
+    [(12, 0, 1)], [(200, 0, 1)], [(3, 1, 0)], [(2, 0, 1)], [(6, 0, 1), (80, 0, 1)], [(30, .1, 1), (4, 0, 1)],
 ]
 
 Block = tuple[str, int, int, int]
@@ -132,11 +136,10 @@ def text_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def block_features(blocks: list[tuple[int, float, int]]) -> list[tuple[float, ...]]:
-    """Words and link share of each block, the one before and the one after, and the part of the page."""
-    edge = (0, 0.0, IN_PAGE)
-    return [(*block[:2], *before[:2], *after[:2], block[2])
-            for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge])]
+def block_features(blocks: list[tuple[int, float]]) -> list[tuple[float, ...]]:
+    """Words and link share of each block, the one before and the one after."""
+    edge = (0, 0.0)
+    return [(*block, *before, *after) for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge])]
 
 
 def grow_tree(rows: list[tuple[tuple[float, ...], int]]) -> int | tuple:
@@ -167,8 +170,7 @@ def grow_tree(rows: list[tuple[tuple[float, ...], int]]) -> int | tuple:
 
 @lru_cache(maxsize=1)
 def block_tree() -> int | tuple:
-    return grow_tree([(x, block[3]) for page in LABELLED_PAGES
-                      for x, block in zip(block_features([b[:3] for b in page]), page)])
+    return grow_tree([(x, block[2]) for page in LABELLED_PAGES for x, block in zip(block_features([b[:2] for b in page]), page)])
 
 
 def is_main(tree: int | tuple, features: tuple[float, ...]) -> bool:
@@ -181,13 +183,14 @@ def is_main(tree: int | tuple, features: tuple[float, ...]) -> bool:
 def main_text(html: str | None) -> str:
     """The main blocks joined by single spaces; empty if there are none.
 
-    Where a page marks its article, blocks outside it are not main text.
+    Where a page marks its article, all blocks in it are main text and no others.
     """
     blocks = text_blocks(html or "")
-    marked = any(part == IN_ARTICLE for *_, part in blocks)
-    placed = [(words, linked / words, IN_ASIDE if marked and part == IN_PAGE else part) for _, words, linked, part in blocks]
-    tree = block_tree()
-    return " ".join(block[0] for block, x in zip(blocks, block_features(placed)) if is_main(tree, x))
+    article = [text for text, *_, part in blocks if part == IN_ARTICLE]
+    if article:
+        return " ".join(article)
+    features = block_features([(words, linked / words) for _, words, linked, _ in blocks])
+    return " ".join(block[0] for block, x in zip(blocks, features) if block[3] == IN_PAGE and is_main(block_tree(), x))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

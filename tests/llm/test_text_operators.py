@@ -218,6 +218,22 @@ def test_main_text_finds_the_article_in_a_page_with_a_sidebar():
         assert main_text.main_text(f"<main><p>The text of this page.</p></main><{wrapper}>{article}") == "The text of this page."
 
 
+def test_main_text_keeps_the_short_lines_of_an_article():
+    page = "<nav><a>Home</a></nav><article><p>First part goes on for a while.</p><p><a>Read the full report on this</a></p><p>It ends here.</p></article>"
+    assert main_text.main_text(page) == "First part goes on for a while. Read the full report on this It ends here."
+
+
+def test_main_text_tells_text_from_links_without_any_marks():
+    """Pages of plain div elements: only word counts and link shares tell menu, text and footer apart."""
+    for seed in range(60):
+        rng = random.Random(seed)
+        menu = [f"<a href=/{i}>{prose(seed + i, rng.randint(1, 3))}</a>" for i in range(rng.randint(3, 8))]
+        text = [prose(100 * seed + i, rng.randint(12, 90)) for i in range(rng.randint(2, 7))]
+        footer = [f"<a href=/f{i}>{prose(seed - i, 2)}</a>" for i in range(rng.randint(2, 5))]
+        page = "".join(f"<div>{part}</div>" for part in [*menu, *text, *footer])
+        assert main_text.main_text(page) == " ".join(text), seed
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>" + prose(11, 60)
     rows = [(3, "http://a.b.example/x y", long), (1, "http://a.b.example/x y", long), (2, None, long), (4, "u", ""), (5, "u", None), (6, "v", "ü")]
