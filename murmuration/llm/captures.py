@@ -70,11 +70,20 @@ def parse_record(record: bytes) -> tuple[dict[str, str], int, bytes]:
     return headers, int(re.search(rb"Content-Length: (\d+)", http)[1]), payload
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    """The store and path of ``uri``, which may use Spark's names for S3 and mounted stores."""
+    known = re.sub(r"^s3[an]://", "s3://", re.sub(r"^dbfs:/+", "file:///dbfs/", uri))
+    try:
+        return FileSystem.from_uri(known)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"archives can't be written to {uri}; name a folder in HDFS, S3, GCS or a shared file system") from error
+
+
 class _Output:
     """A new file in a folder; ``put`` appends one gzip member and returns its offset and size."""
 
     def __init__(self, folder: str, ending: str):
-        files, path = FileSystem.from_uri(folder)
+        files, path = _file_system(folder)
         files.create_dir(path)
         self.name, self.size = f"{uuid.uuid4().hex}{ending}", 0
         self.stream = files.open_output_stream(f"{path}/{self.name}", compression=None)
@@ -88,7 +97,7 @@ class _Output:
 
 @lru_cache(maxsize=64)
 def _opened(uri: str):
-    files, path = FileSystem.from_uri(uri)
+    files, path = _file_system(uri)
     return files.open_input_file(path)
 
 

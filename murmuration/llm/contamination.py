@@ -4,7 +4,7 @@ A spaced seed is a mask over consecutive words that ignores some of them, so tha
 substituted word spoils only the seeds that look at it.  Every masked window of the
 test items is hashed, and every masked window of each document is looked up.
 Around a hit the two texts are compared word by word, and the overlap counts if
-long enough and mostly equal.
+long enough and mostly equal.  Items shorter than a seed are looked up whole.
 
 The test items are shared with the tasks in blocks of bounded size; a benchmark
 larger than one block is searched block by block, each against all documents.
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from murmuration.session import cut_lineage
+
 # Word positions that each seed looks at.
 MASKS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 4, 6, 8), (0, 2, 3, 5, 8, 9))
 SPAN = 1 + max(max(mask) for mask in MASKS)
@@ -39,9 +41,9 @@ def benchmark_words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_LETTERS).split()
 
 
-def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
+def _seeds(words: np.ndarray, mask: tuple[int, ...], span: int = SPAN) -> np.ndarray:
     """A hash of each masked window; 0 where the mask meets a word that no test item has."""
-    n = max(0, len(words) - SPAN + 1)
+    n = max(0, len(words) - span + 1)
     keys, known = np.zeros(n, np.uint64), np.ones(n, bool)
     for at in mask:
         part = words[at:at + n]
@@ -70,45 +72,51 @@ class SeedIndex:
         self.numbers = {word: i + 1 for i, word in enumerate(sorted({w for _, words in items for w in words}))}
         self.items = [(item, self.numbered(words)) for item, words in items]
         self.tables = []
-        for mask in MASKS:
-            seeds = [_seeds(words, mask) for _, words in self.items]
+        short = sorted({len(words) for _, words in self.items if 0 < len(words) < SPAN})
+        for mask, span in [*((mask, SPAN) for mask in MASKS), *((tuple(range(n)), n) for n in short)]:
+            seeds = [_seeds(words, mask, span) if len(words) == span or span == SPAN else np.empty(0, np.uint64) for _, words in self.items]
             keys = np.concatenate([np.empty(0, np.uint64), *seeds])
             item = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
             at = np.concatenate([np.empty(0, np.int64), *(np.arange(len(s)) for s in seeds)])
             order = np.argsort(keys, kind="stable")
             marks = np.zeros(1 << 22, bool)
             marks[keys >> np.uint64(42)] = True
-            self.tables.append((mask, keys[order], item[order], at[order], marks))
+            self.tables.append((mask, span, keys[order], item[order], at[order], marks))
 
     def numbered(self, words: list[bytes]) -> np.ndarray:
         number = self.numbers.get
         return np.array([number(word, 0) for word in words], np.uint64)
 
     def overlaps(self, words: list[bytes]) -> Iterator[tuple[object, int, int, int]]:
-        """(item, start, length, equal words) of the best overlap with each item found in ``words``."""
+        """(item, start, length, equal words) of every separate overlap with an item, the best ones first where they meet."""
         words, places = self.numbered(words), set()
-        for mask, keys, item, at, marks in self.tables:
-            seeds = _seeds(words, mask)
+        for mask, span, keys, item, at, marks in self.tables:
+            seeds = _seeds(words, mask, span)
             for i in np.flatnonzero(marks[seeds >> np.uint64(42)] & (seeds != 0)):
                 first, last = np.searchsorted(keys, seeds[i], "left"), np.searchsorted(keys, seeds[i], "right")
                 places.update(zip(item[first:last].tolist(), (i - at[first:last]).tolist()))
-        best: dict[int, tuple[int, int, int]] = {}
+        found = []
         for k, shift in places:
             test = self.items[k][1]
             low, high = max(0, shift), min(len(words), shift + len(test))
             start, end, equal = longest_overlap(words[low:high] == test[low - shift:high - shift])
             if equal >= min(LEAST_WORDS, len(test)):
-                best[k] = max(best.get(k, (0, 0, 0)), (equal, start - end, low + start))
-        for k, (equal, length, start) in sorted(best.items()):
-            yield self.items[k][0], start, -length, equal
+                found.append((k, -equal, end - start, low + start))
+        taken, last = np.zeros(len(words), bool), None
+        for k, equal, length, start in sorted(found):
+            if k != last:
+                taken[:], last = False, k
+            if not taken[start:start + length].any():
+                taken[start:start + length] = True
+                yield self.items[k][0], start, length, -equal
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and benchmark item that overlap: doc_id, item_id, start, n_words, n_equal.
+    """One row per place where a document and a benchmark item overlap: doc_id, item_id, start, n_words, n_equal.
 
     Positions count words of letters, digits and non-ASCII characters.  Null and
-    empty texts overlap with nothing; neither do items shorter than a seed, which
-    are too short to tell a leak from chance.
+    empty texts overlap with nothing.  Of short items every word must be equal; those of a
+    few words also turn up by chance, which ``n_equal`` tells.
     """
     spark = docs.sparkSession
     benchmark = benchmark.select("item_id", "text").where("text is not null")
@@ -119,6 +127,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         T.StructField("start", T.LongType()), T.StructField("n_words", T.LongType()), T.StructField("n_equal", T.LongType())])
 
     def search(block: int) -> DataFrame:
+        """The overlaps with one block of test items.  Of several blocks, each is done before the next is shared."""
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         shared = spark.sparkContext.broadcast((rows.column("item_id").to_pylist(), rows.column("text").to_pylist()))
         kind = rows.schema.field("item_id").type
@@ -132,6 +141,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 yield pa.record_batch([batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(item, kind),
                                        *(pa.array(x, pa.int64()) for x in (start, length, equal))], names=schema.names)
 
-        return docs.select("doc_id", "text").mapInArrow(found, schema)
+        overlaps = docs.select("doc_id", "text").mapInArrow(found, schema)
+        if blocks > 1:
+            overlaps = cut_lineage(overlaps)
+            shared.destroy()
+        return overlaps
 
     return reduce(DataFrame.unionByName, map(search, range(blocks)))
