@@ -33,13 +33,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with 80 percent common five-word shingles."""
-    return _without(docs, near_duplicates.group_near_duplicates(docs).where("not kept"))
+    """Keep one document of each group with 80 percent common five-word shingles, and one of repeated rows."""
+    return _without(docs, near_duplicates.group_near_duplicates(docs).where("not kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents that contain passages of the benchmark."""
-    return _without(docs, contamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
+    """Remove documents that contain passages of the benchmark; fewer than ten words may be chance."""
+    found = contamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    return _without(docs, found.where("n_equal >= 10"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
