@@ -25,6 +25,8 @@ BUCKETS = 1 << 20
 TRAINING_ROWS = 12_000
 # Tasks that read them.
 TRAINING_TASKS = 6
+# Parts in which the counts of all n-grams are added up.
+PARTS = 64
 # Fitting ends when the mean error of the training rows' scores is below this.
 LEAST_ERROR = 0.01
 # Standard errors by which a log-count ratio has to differ from zero.
@@ -115,23 +117,26 @@ def train(docs: DataFrame, labels: DataFrame, training: Column, most_rows: int =
     rows = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                        .select("text", F.col("toxic").cast("int").alias("toxic")).repartition(TRAINING_TASKS))
 
+    totals = dict(rows.groupBy("toxic").count().collect())
+
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, totals = np.zeros((2, BUCKETS), np.int32), [0, 0]
+        found = np.zeros((2, BUCKETS), np.int32)
         for batch in batches:
             for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 found[label, np.unique(text_ngrams(text))] += 1
-                totals[label] += 1
-        yield pa.record_batch([pa.array([n], pa.int64()) for n in totals]
-                              + [pa.array([found.tobytes()], pa.binary())], names=["others", "toxic", "found"])
-
-    found, totals = np.zeros((2, BUCKETS), np.int32), np.zeros(2, np.int64)
-    for part in rows.mapInArrow(counts, "others long, toxic long, found binary").toLocalIterator(prefetchPartitions=True):
-        found += np.frombuffer(part["found"], np.int32).reshape(2, BUCKETS)
-        totals += [part["others"], part["toxic"]]
-    # In slices, so that the steps in between stay small.
-    ratio = np.concatenate([log_count_ratios(ones, zeros, totals[1], totals[0])
-                            for ones, zeros in zip(np.split(found[1], 64), np.split(found[0], 64))])
-    del found
+        parts = [part.tobytes() for part in np.split(found, PARTS, axis=1)]
+        yield pa.record_batch([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "found"])
+
+    def evident(table: pa.Table) -> pa.Table:
+        others, toxic = sum(np.frombuffer(part.as_py(), np.int32).reshape(2, -1) for part in table.column("found"))
+        ratio = log_count_ratios(toxic, others, totals.get(1, 0), totals.get(0, 0))
+        chosen = np.flatnonzero(ratio)
+        return pa.table({"gram": (chosen + table.column("part")[0].as_py() * len(ratio)).astype(np.int32), "ratio": ratio[chosen]})
+
+    # The tasks add up the counts part by part, so only n-grams with a ratio reach the driver.
+    ratio = np.zeros(BUCKETS)
+    evidence = rows.mapInArrow(counts, "part int, found binary").groupBy("part").applyInArrow(evident, "gram int, ratio double").toArrow()
+    ratio[evidence.column("gram").to_numpy()] = evidence.column("ratio").to_numpy()
     shared = spark.sparkContext.broadcast(ratio != 0)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
