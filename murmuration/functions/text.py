@@ -25,6 +25,8 @@ _BYTE_ESCAPE = r"\\x[0-9a-fA-F]{2}"
 _UNICODE_ESCAPE = r"\\u[0-9a-fA-F]{4}"
 _REPOST_HEADER = rf"^RT @{WORD_CHAR}+:"
 
+_LINK = rf"http[^{SPACE_CLASS}]+"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -139,7 +141,12 @@ def mention_count(text) -> Column:
 
 
 def url_count(text) -> Column:
-    return _count(text, rf"http[^{SPACE_CLASS}]+")
+    return _count(text, _LINK)
+
+
+def without_links(text) -> Column:
+    """``text`` without the links that ``url_count`` counts."""
+    return F.regexp_replace(_col(text), _LINK, "")
 
 
 def question_count(text) -> Column:

@@ -1,4 +1,4 @@
-"""Signs of coordinated pushes: hashtag bursts, spreading reposts, short-lived accounts."""
+"""Signs of coordinated pushes: hashtag bursts, spreading reposts, accounts that post the same at the same time."""
 
 from __future__ import annotations
 
@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from murmuration.functions import features as feat
 from murmuration.functions import text as tx
+from murmuration.operators.graph import connected_groups
+
+# Seconds between two posts of one message that still count as posted together.
+TOGETHER_SECONDS = 3600
+# Different messages that two accounts must have posted together.
+SHARED_MESSAGES = 2
 
 
 def hashtag_bursts(features: DataFrame) -> DataFrame:
@@ -53,3 +59,40 @@ def account_lifetime_activity(features: DataFrame, accounts: DataFrame) -> DataF
         ((F.unix_micros("first") - F.unix_micros("joined_at")) / 86400e6).alias("days_to_first_post"),
         count["days"].alias("active_days"),
         F.when(F.col("days") > 0, F.col("n") / F.col("days")).alias("posts_per_active_day"))
+
+
+def campaign_links(posts: DataFrame, together: int = TOGETHER_SECONDS, messages: int = SHARED_MESSAGES) -> DataFrame:
+    """(a, b, n_messages), a < b: accounts that posted several different messages at nearly the same time.
+
+    A message is a post's words in order, without case, links, punctuation and spacing.  Reposts
+    and undated or wordless posts are left out.  An account's posts of a message within one slot
+    of time become one row, which meets only rows of the same slot and the next.  Accounts with
+    too few messages that somebody else posted too are left out before any pair is made.
+    """
+    at = F.unix_seconds(feat.parse_created("created"))
+    said = posts.where(~tx.is_repost("text")).select(
+        "user_id", at.alias("at"), F.array_join(tx.term_array(tx.without_links(tx.clean_text("text"))), " ").alias("words")
+    ).where("user_id is not null and at is not null and words <> ''")
+    slots = said.groupBy(F.sha2("words", 256).alias("message"), "user_id", F.floor(F.col("at") / together).alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"))
+    shared = slots.groupBy("message").agg(F.min("user_id").alias("x"), F.max("user_id").alias("y")).where("x < y")
+    slots = slots.join(shared.select("message"), "message", "left_semi")
+    able = slots.groupBy("user_id", "message").agg(F.lit(1)).groupBy("user_id").count().where(F.col("count") >= messages)
+    slots = slots.join(able.select("user_id"), "user_id", "left_semi")
+    ours = slots.select("message", "slot", F.col("user_id").alias("x"), "last")
+    theirs = slots.select("message", F.col("user_id").alias("y"), "first", F.col("slot").alias("own"),
+                          F.explode(F.array(F.col("slot"), F.col("slot") - 1)).alias("slot"))
+    met = ours.join(theirs, ["message", "slot"]).where(
+        ((F.col("own") == F.col("slot")) & (F.col("x") < F.col("y")))
+        | ((F.col("own") > F.col("slot")) & (F.col("x") != F.col("y")) & (F.col("first") - F.col("last") <= together)))
+    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "message").distinct().groupBy("a", "b").agg(
+        F.count("*").alias("n_messages")).where(F.col("n_messages") >= messages)
+
+
+def campaign_groups(links: DataFrame) -> DataFrame:
+    """Each linked account with its group (named by the smallest id in it), the group's size and its own partners."""
+    groups = connected_groups(links.select("a", "b"))
+    sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
+    partners = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_partners"))
+    return groups.join(sizes, "group").join(partners, "node").select(
+        F.col("node").alias("user_id"), F.col("group").alias("group_id"), "group_size", "n_partners")

@@ -16,6 +16,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +50,11 @@ def minmax_scale_features(features: DataFrame) -> DataFrame:
 
 def assemble_features(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(tweet_id, features): four scaled features, then the weight of each vocabulary term."""
-    vocab = vocabulary_rows(vocabulary)
-    scaled = minmax_scale(features, SCALED_FEATURES, ["tweet_id", "cleaned_text"])
+    return _post_vectors(minmax_scale(features, SCALED_FEATURES, ["tweet_id", "cleaned_text"]), vocabulary_rows(vocabulary))
+
+
+def _post_vectors(scaled: DataFrame, vocab: list) -> DataFrame:
+    """(tweet_id, features) of posts whose behaviour features are scaled already."""
     terms = F.array(*[F.lit(r["term"]) for r in vocab]) if vocab else F.array().cast("array<string>")
     if vocab:
         scaled = with_post_weights(scaled, vocab, "cleaned_text")
@@ -74,8 +78,11 @@ def post_clusters(assembled: DataFrame, k: int = 2, seed: int = KMEANS_SEED,
     """Euclidean k-means run to a stable point (or ``max_iter`` rounds).
 
     Clusters are renumbered by falling size, then smallest tweet_id, so with
-    k = 2 cluster 1 is the minority.
+    k = 2 cluster 1 is the minority.  Equal vectors form one cluster.
     """
+    ends = assembled.agg(F.min("features").alias("least"), F.max("features").alias("most"))
+    if ends.where("least <> most").isEmpty():
+        return assembled.select("tweet_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     data = assembled.select("tweet_id", "features", array_to_vector("features").alias("v"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="v",
                    predictionCol="raw_cluster").fit(data)
@@ -92,6 +99,37 @@ def post_clusters(assembled: DataFrame, k: int = 2, seed: int = KMEANS_SEED,
     return pred.select("tweet_id", new_id.alias("cluster"), dist.alias("distance"))
 
 
+def fit_split(history: DataFrame, vocabulary: DataFrame, assembled: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The two-way split of ``history`` as one row, which ``score_posts`` needs to place other posts.
+
+    It holds the vocabulary with its idf, each behaviour feature's bounds and the centres of
+    the clusters in order; ``assembled`` and ``clusters`` are the history's vectors and split.
+    """
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in SCALED_FEATURES}
+    bounds = history.agg(F.array(*map(F.min, filled.values())).alias("low"), F.array(*map(F.max, filled.values())).alias("high"))
+    words = vocabulary.agg(F.sort_array(F.collect_list(F.struct("term_index", "term", "idf"))).alias("vocabulary"))
+    centres = assembled.select("tweet_id", array_to_vector("features").alias("v")).join(clusters.select("tweet_id", "cluster"), "tweet_id").groupBy(
+        "cluster").agg(vector_to_array(Summarizer.mean(F.col("v"))).alias("centre"))
+    return bounds.crossJoin(words).crossJoin(centres.agg(F.sort_array(F.collect_list(F.struct("cluster", "centre"))).alias("centres")))
+
+
+def score_posts(features: DataFrame, model: DataFrame) -> DataFrame:
+    """(tweet_id, distance_0, distance_1, cluster) of posts by a model of ``fit_split``; no rows if it saw no posts.
+
+    Values outside the history's bounds leave [0, 1], and terms it didn't know are ignored.
+    """
+    fitted = model.first()
+    if not fitted["centres"]:
+        return features.sparkSession.createDataFrame([], "tweet_id bigint, distance_0 double, distance_1 double, cluster int")
+    scaled = features.select("tweet_id", "cleaned_text", *(
+        (F.lit(0.0) if low == high else (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - low) / (high - low)).alias(c)
+        for c, low, high in zip(SCALED_FEATURES, fitted["low"], fitted["high"])))
+    away = [F.sqrt(_sq_distance(F.col("features"), c["centre"])) for c in fitted["centres"]]
+    placed = _post_vectors(scaled, fitted["vocabulary"]).select(
+        "tweet_id", away[0].alias("distance_0"), (away[1] if len(away) > 1 else F.lit(None).cast("double")).alias("distance_1"))
+    return placed.withColumn("cluster", F.when(F.col("distance_1") < F.col("distance_0"), 1).otherwise(0))
+
+
 def pca_projection(assembled: DataFrame) -> DataFrame:
     """Scores on the first two principal axes of the centred post vectors.
 

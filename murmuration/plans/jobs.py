@@ -19,12 +19,12 @@ from murmuration.operators import distributions as dist
 from murmuration.operators import graph, models, terms
 from murmuration.operators import profiles as prof
 from murmuration.operators import similarity as sim
-from murmuration.operators import stability
+from murmuration.operators import scorecards, spread, stability
 from murmuration.plans import features as feats
 from murmuration.plans.store import materialize, write_version
 from murmuration.sources import export
 from murmuration.sources import posts as P
-from murmuration.session import scratch_path, shared_dir
+from murmuration.session import cut_lineage, scratch_path, shared_dir
 from murmuration.sources import tables as T
 from murmuration.streaming import incremental as incr
 from murmuration.streaming import posts as stream
@@ -329,6 +329,27 @@ def weekly_cluster_stability(spark: SparkSession, base: str) -> DataFrame:
         assembled_table(spark, base), post_clusters(spark, base), feature_table(spark, base))
 
 
+SPLIT_CUTOFF = "2026-03-23 00:00:00"
+
+
+def new_post_scoring(spark: SparkSession, base: str, cutoff: str = SPLIT_CUTOFF) -> DataFrame:
+    """Place posts from ``cutoff`` (UTC) on, and undated ones, in the two-way split of those before it.
+
+    The split is fitted once and stored; scoring reads nothing of the history but that model.
+    """
+    posts = feature_table(spark, base)
+    old = F.coalesce(F.col("created_ts") < F.lit(cutoff).cast("timestamp"), F.lit(False))
+
+    def fit() -> DataFrame:
+        history = posts.where(old)
+        vocabulary = cut_lineage(terms.post_vocabulary(history))
+        assembled = cut_lineage(models.assemble_features(history, vocabulary))
+        return models.fit_split(history, vocabulary, assembled, cut_lineage(models.post_clusters(assembled)))
+
+    name = "split_model_" + "".join(filter(str.isdigit, cutoff))
+    return models.score_posts(posts.where(~old), materialize(spark, name, _post_inputs(base), fit))
+
+
 def pca_projection(spark: SparkSession, base: str) -> DataFrame:
     return models.pca_projection(assembled_table(spark, base))
 
@@ -384,6 +405,14 @@ def bot_review_queue(spark: SparkSession, base: str) -> DataFrame:
                        lambda: models.bot_review_queue(account_dossier(spark, base)))
 
 
+def account_reach_history(spark: SparkSession, base: str) -> DataFrame:
+    return acct.reach_history(T.tweets_raw(spark, base))
+
+
+def signal_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    return scorecards.signal_scorecard(account_dossier(spark, base))
+
+
 def bot_posts(spark: SparkSession, base: str) -> DataFrame:
     return acct.bot_posts(current_posts(spark, base), T.accounts(spark, base))
 
@@ -418,6 +447,12 @@ def follow_reciprocity(spark: SparkSession, base: str) -> DataFrame:
     return graph.follow_reciprocity(graph_table(spark, base), T.accounts(spark, base))
 
 
+def bot_label_spread(spark: SparkSession, base: str) -> DataFrame:
+    """The stored scores of unreviewed accounts by their mutual follows."""
+    return materialize(spark, "bot_label_spread", [T.table_path(base, n) for n in ("follow_edges", "accounts")],
+                       lambda: spread.spread_labels(graph_table(spark, base), T.accounts(spark, base)))
+
+
 # --- coordination ------------------------------------------------------------------------------
 
 
@@ -468,6 +503,11 @@ def farm_split(spark: SparkSession, base: str) -> DataFrame:
     return sim.farm_split(communities_table(spark, base))
 
 
+def verdict_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    return scorecards.verdict_scorecard(
+        current_posts(spark, base), post_clusters(spark, base), farm_split(spark, base), T.accounts(spark, base))
+
+
 def narrative_terms(spark: SparkSession, base: str) -> DataFrame:
     return terms.narrative_terms(feature_table(spark, base), sim.farm_split(communities_table(spark, base)))
 
@@ -487,6 +527,13 @@ def repost_text_cascades(spark: SparkSession, base: str) -> DataFrame:
     return campaigns.repost_text_cascades(current_posts(spark, base))
 
 
+def campaign_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The stored groups of accounts that repeatedly post the same together, from the stored links between them."""
+    inputs = [T.table_path(base, "tweets_raw")]
+    links = materialize(spark, "campaign_links", inputs, lambda: campaigns.campaign_links(current_posts(spark, base)))
+    return materialize(spark, "campaign_groups", inputs, lambda: campaigns.campaign_groups(links))
+
+
 def account_lifetime_activity(spark: SparkSession, base: str) -> DataFrame:
     return campaigns.account_lifetime_activity(feature_table(spark, base), T.accounts(spark, base))
 

@@ -1,8 +1,9 @@
 """Worked cases on small posts made up for these tests."""
 
+import random
 from datetime import datetime
 
-from murmuration.operators import campaigns
+from murmuration.operators import campaigns, graph
 from murmuration.plans import jobs
 
 
@@ -38,7 +39,52 @@ def test_account_lifetime_activity(spark):
     assert got == {1: (3, 0.5, 2, 1.5), 2: (0, None, 0, None), 3: (1, None, 1, 1.0), 4: (0, None, 0, None)}
 
 
+def links_by_trying_all(rows):
+    """Account pairs with two different texts posted at most an hour apart."""
+    met = {}
+    for _, a, s, x in rows:
+        for _, b, t, y in rows:
+            if a < b and x == y and abs((datetime.fromisoformat(s) - datetime.fromisoformat(t)).total_seconds()) <= 3600:
+                met.setdefault((a, b), set()).add(x)
+    return {pair: len(texts) for pair, texts in met.items() if len(texts) > 1}
+
+
+def test_campaign_links_equal_those_of_all_pairs(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.randrange(14), f"2024-03-01 {rng.randrange(8):02d}:{rng.randrange(0, 60, 10):02d}:00", f"message {rng.choice('abcdefg')}x")
+            for i in range(160)]
+    posts = spark.createDataFrame(rows, "tweet_id long, user_id long, created string, text string")
+    links = campaigns.campaign_links(posts)
+    wanted = links_by_trying_all(rows)
+    assert {(r.a, r.b): r.n_messages for r in links.collect()} == wanted and wanted
+
+
+def test_campaign_messages_ignore_case_links_and_spacing(spark):
+    nine, ten, late = "2024-03-01 09:30:00", "2024-03-01 10:30:00", "2024-03-01 10:30:01"
+    rows = [(1, 1, nine, "b'Vote NOW! http://a.b/c'"), (2, 2, ten, "vote -- now"), (3, 1, nine, "Second one"), (4, 2, nine, "second, one"),
+            (5, 3, late, "vote now"), (6, 3, nine, "second one"), (7, 4, nine, "RT @a: vote now"), (8, 4, nine, "second one"),
+            (9, 5, None, "vote now"), (10, 5, nine, "second one"), (11, 6, nine, "!"), (12, 7, nine, None)]
+    posts = spark.createDataFrame(rows, "tweet_id long, user_id long, created string, text string")
+    # Account 3 posts its first message a second too late for account 1, but not for account 2.
+    assert {(r.a, r.b) for r in campaigns.campaign_links(posts).collect()} == {(1, 2), (2, 3)}
+    groups = campaigns.campaign_groups(campaigns.campaign_links(posts)).collect()
+    assert {tuple(r) for r in groups} == {(1, 1, 3, 1), (2, 1, 3, 2), (3, 1, 3, 1)}
+
+
+def test_connected_groups_on_random_links_and_a_long_chain(spark):
+    rng = random.Random(2)
+    links = [(i + 1, i) for i in range(1000, 1060)] + [(rng.randrange(90), rng.randrange(90)) for _ in range(60)]
+    group = {n: n for link in links for n in link}
+    for _ in links:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    alone = {n for n in group if all(a == b for a, b in links if n in (a, b))}
+    found = dict(graph.connected_groups(spark.createDataFrame(links, "a long, b long")).collect())
+    assert found == {n: g for n, g in group.items() if n not in alone}
+
+
 def test_jobs_run_on_the_tables(spark, data_dir):
     assert jobs.hashtag_bursts(spark, data_dir).where("n_authors > n_posts").isEmpty()
     assert jobs.repost_text_cascades(spark, data_dir).where("spread_minutes < 0").isEmpty()
     assert jobs.account_lifetime_activity(spark, data_dir).where("posts_per_active_day < 1").isEmpty()
+    assert jobs.campaign_groups(spark, data_dir).where("n_partners >= group_size or group_id > user_id").isEmpty()
