@@ -81,7 +81,7 @@ def post_clustering_report(spark: SparkSession, base: str, out: str | None = Non
     out = out or default_out(spark, "post_clustering")
     f = jobs.feature_table(spark, base)
     vocabulary = jobs.vocabulary_table(spark, base)
-    clusters = write_table(models.post_clusters(jobs.assembled_table(spark, base)), f"{out}/post_clusters")
+    clusters = write_table(models.post_clusters(jobs.vector_table(spark, base)), f"{out}/post_clusters")
     labelled = f.drop("label").join(clusters.select("tweet_id", F.col("cluster").alias("label")), "tweet_id", "left")
     tfidf = terms.post_tfidf(f, vocabulary)
     weights = terms.cluster_term_weights(tfidf, vocabulary, clusters.select("tweet_id", "cluster"))

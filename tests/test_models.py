@@ -134,3 +134,15 @@ def test_dossier_keeps_accounts_known_to_one_source_only(spark):
         1: (2, 1.5, 0.5, 2.0, 0.5, 0.3, 1.0, 0.0, 0.5, True), 2: (1, 2.5, 0.0, 4.0, 0.0, None, None, None, None, None),
         3: (0, None, None, None, None, 0.5, 1.0, 0.0, 1.0, None), 4: (0, None, None, None, None, 1.0, 0.5, 0.0, None, None),
         5: (0, None, None, None, None, None, None, None, None, None)}
+
+
+def test_post_vectors_store_only_the_terms_a_post_has_and_serve_every_model(spark):
+    posts = spark.createDataFrame(
+        [(i, f"word{i % 7} word{i % 5}", float(i % 3), 0.0, None, float(i % 2)) for i in range(40)],
+        "tweet_id long, cleaned_text string, entropy double, sentiment double, infiltration_ratio double, log_retwc double")
+    vocabulary = terms.post_vocabulary(posts)
+    sparse, dense = models.post_vectors(posts, vocabulary).cache(), models.assemble_features(posts, vocabulary)
+    assert max(len(r.features.indices) for r in sparse.collect()) <= len(models.SCALED_FEATURES) + 2
+    for model in (models.pca_projection, models.post_clusters):
+        a, b = (model(x).orderBy("tweet_id").toPandas().to_numpy(float) for x in (sparse, dense))
+        assert a.shape == (40, 3) and (abs(a ** 2 - b ** 2) < 1e-9).all()
