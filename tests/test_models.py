@@ -146,3 +146,6 @@ def test_post_vectors_store_only_the_terms_a_post_has_and_serve_every_model(spar
     for model in (models.pca_projection, models.post_clusters):
         a, b = (model(x).orderBy("tweet_id").toPandas().to_numpy(float) for x in (sparse, dense))
         assert a.shape == (40, 3) and (abs(a ** 2 - b ** 2) < 1e-9).all()
+    weeks = F.lit("2026-03-02").alias("week")
+    a, b = (stability.split_each_week(x.select("tweet_id", weeks, "features")).orderBy("tweet_id").collect() for x in (sparse, dense))
+    assert a == b
