@@ -75,6 +75,24 @@ def test_common_terms_are_paired_in_blocks(spark, monkeypatch):
     assert {(r.src, r.dst): pytest.approx(r.cosine) for r in pairs} == expected and len(pairs) == len(expected)
 
 
+def test_cosines_of_rare_and_common_terms_match_matrix_product(spark, capsys):
+    """Every pair is right, and what is shuffled are accounts, never pairs of them."""
+    import numpy as np
+
+    rnd = np.random.default_rng(5)
+    share = np.concatenate([np.full(10, 0.5), np.full(150, 0.01)])  # common terms, then rare ones
+    vectors = rnd.random((700, 160)) * (rnd.random((700, 160)) < share)
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    rows = [(int(user) * 3, f"t{term}", float(vectors[user, term])) for user, term in zip(*np.nonzero(vectors))]
+    pairs = similarity.cosine_pairs(spark.createDataFrame(rows, "user_id long, term string, weight double"))
+    pairs.explain()
+    assert "hashpartitioning(src" not in capsys.readouterr().out
+    expected = np.triu(vectors @ vectors.T, 1)
+    found = pairs.toPandas()
+    assert len(found) == np.count_nonzero(expected) and not found.duplicated(["src", "dst"]).any()
+    assert found["cosine"].to_numpy() == pytest.approx(expected[found["src"] // 3, found["dst"] // 3])
+
+
 @pytest.mark.parametrize("in_one_task", [0, 30, 20_000])
 def test_communities_of_random_graphs_are_connected_and_final(spark, monkeypatch, in_one_task):
     """No merge of two linked communities raises modularity, and each community hangs together."""
