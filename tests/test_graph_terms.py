@@ -49,6 +49,14 @@ def test_tfidf_worked_case(spark):
     assert similarity.similarity_graph(w2).count() == 0
 
 
+def test_account_weights_count_the_posts_once(spark, capsys):
+    posts = spark.createDataFrame([(1, 1, "aa bb"), (2, 1, "aa"), (3, 2, "aa cc")], "tweet_id long, user_id long, cleaned_text string")
+    weights = terms.account_tfidf(posts, stop_words=[])
+    weights.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert weights.count() == 4
+
+
 def test_similarity_graph_matches_brute_force(spark):
     import random
 
