@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from murmuration.functions import features as feat
 from murmuration.functions import text as tx
 from murmuration.operators.graph import connected_groups
+from murmuration.session import cut_lineage
 
 # Seconds between two posts of one message that still count as posted together.
 TOGETHER_SECONDS = 3600
@@ -72,9 +73,10 @@ def campaign_links(posts: DataFrame, together: int = TOGETHER_SECONDS, messages:
     at = F.unix_seconds(feat.parse_created("created"))
     said = posts.where(~tx.is_repost("text")).select(
         "user_id", at.alias("at"), F.array_join(tx.term_array(tx.without_links(tx.clean_text("text"))), " ").alias("words")
-    ).where("user_id is not null and at is not null and words <> ''")
-    slots = said.groupBy(F.sha2("words", 256).alias("message"), "user_id", F.floor(F.col("at") / together).alias("slot")).agg(
-        F.min("at").alias("first"), F.max("at").alias("last"))
+    ).where("user_id is not null and at is not null")
+    # Several steps read the slots, so texts are cleaned once and the slots written.
+    slots = cut_lineage(said.groupBy(F.sha2("words", 256).alias("message"), "user_id", F.floor(F.col("at") / together).alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.max(F.length("words")).alias("size")).where("size > 0").drop("size"))
     shared = slots.groupBy("message").agg(F.min("user_id").alias("x"), F.max("user_id").alias("y")).where("x < y")
     slots = slots.join(shared.select("message"), "message", "left_semi")
     able = slots.groupBy("user_id", "message").agg(F.lit(1)).groupBy("user_id").count().where(F.col("count") >= messages)

@@ -3,6 +3,8 @@
 import random
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from murmuration.operators import campaigns, graph
 from murmuration.plans import jobs
 
@@ -71,6 +73,21 @@ def test_campaign_messages_ignore_case_links_and_spacing(spark):
     assert {tuple(r) for r in groups} == {(1, 1, 3, 1), (2, 1, 3, 2), (3, 1, 3, 1)}
 
 
+def test_campaign_links_read_each_text_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(text):
+        seen.add(1)
+        return text
+
+    read = F.udf(note, "string").asNondeterministic()
+
+    rows = [(i, i % 5, f"2024-03-01 09:{i:02d}:00", f"message {10 + i // 5}") for i in range(40)]
+    posts = spark.createDataFrame(rows, "tweet_id long, user_id long, created string, text string")
+    assert campaigns.campaign_links(posts.withColumn("text", read("text"))).count() == 10
+    assert seen.value == len(rows)
+
+
 def test_connected_groups_on_random_links_and_a_long_chain(spark):
     rng = random.Random(2)
     links = [(i + 1, i) for i in range(1000, 1060)] + [(rng.randrange(90), rng.randrange(90)) for _ in range(60)]
