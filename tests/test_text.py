@@ -99,3 +99,18 @@ def test_sentiment_rules(spark):
     out = [r["sentiment"] for r in with_sentiment(df, "t", lex).orderBy("id").collect()]
     expected = [0.7, 0.91, -0.35, 0.875, 0.0, -0.455, 1.0]
     assert out == pytest.approx(expected, abs=1e-12)
+
+
+def test_texts_are_split_a_batch_at_a_time(spark):
+    # Made-up texts with spaces and marks of several kinds.
+    texts = ["good !  !x good!not good", "not 5!! good", "good ,!", "　d'or été\x85a a\x1cb!", "'", None, ""]
+    lex = spark.createDataFrame([("good", 0.5, None, "polar"), ("not", None, -0.5, "negation")],
+                                "word string, polarity double, multiplier double, kind string")
+    df = with_sentiment(tx.with_word_entropy(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, t string"), "t"), "t", lex)
+    df = df.withColumn("words", tx.word_count("t"))
+    out = df.orderBy("id").collect()
+    assert [r["words"] for r in out] == [5, 3, 2, 5, 1, 0, 0]
+    assert [r["sentiment"] for r in out] == pytest.approx([(0.78125 + 0.625 - 0.25) / 3, -0.25, 0.5, 0, 0, 0, 0])
+    two_alike = math.log2(5) - 0.4  # of five words
+    assert [r["entropy"] for r in out] == pytest.approx([two_alike, math.log2(3), 1, two_alike, 0, 0, 0])
+    assert "regexp_extract_all" not in df._jdf.queryExecution().executedPlan().toString()
